@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import epoch_year
 from tessera.operators import ratings as R
 from tessera.plans.tables import MOVIES, RATINGS, load
 from tessera.session import use_utc
@@ -197,9 +198,9 @@ def most_rated_movies(
     Text that does not parse becomes null. The result holds at most ``n`` rows.
     """
     use_utc(spark)
-    movies = R.type_movies(read_csv_from_store(spark, movies_csv, credentials))
+    movies = R.type_movies(read_csv_from_store(spark, movies_csv, credentials, multi_line=True))
     ratings_text = read_csv_from_store(spark, ratings_csv, credentials)
-    ratings = R.clean_ratings(R.type_ratings(ratings_text)).withColumn("year", R.epoch_year("timestamp"))
+    ratings = R.clean_ratings(R.type_ratings(ratings_text)).withColumn("year", epoch_year("timestamp"))
     return spark.sql(MOST_RATED_QUERY.replace("{n}", str(int(n))), movies=movies, ratings=ratings)
 
 
@@ -223,6 +224,6 @@ def weighted_top_movies(
     """
     use_utc(spark)
     base = parquet_dir.rstrip("/")
-    movies = csv_to_parquet(spark, movies_csv, f"{base}/movies")
+    movies = csv_to_parquet(spark, movies_csv, f"{base}/movies", multi_line=True)
     ratings = csv_to_parquet(spark, ratings_csv, f"{base}/ratings")
     return R.top_weighted(R.weighted_ranking(movies, ratings, m), n)

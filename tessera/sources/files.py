@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-# RFC 4180 quoting, shared by reader and writer. Null is an empty field and
-# an empty string is a quoted empty field; white space is data.
-CSV_OPTIONS = {
+# RFC 4180 quoting, shared by reader and writer; white space is data.
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_WRITE_OPTIONS = dict(CSV_OPTIONS, emptyValue='""', quoteAll="false")
+# Null is written as an empty field and an empty string as a quoted empty field ("").
+CSV_WRITE_OPTIONS = dict(_CSV_COMMON, nullValue="", emptyValue='""', quoteAll="false")
+# On read, an empty field is null and "" is the empty string: the reader's null
+# marker is set to a character that never appears in text, so that only truly
+# empty fields map to null.
+CSV_OPTIONS = dict(_CSV_COMMON, nullValue="\u0000", emptyValue="")
 
 
 def read_csv(
@@ -31,14 +33,17 @@ def read_csv(
     schema: str | None = None,
     infer: bool = False,
     options: dict[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered CSV.
 
     With no schema and ``infer=False`` every column is text, as the header names it.
     ``infer=True`` samples the values for types (an extra pass over the data) and
     widens 32-bit integers to bigint. A declared ``schema`` avoids both.
+    ``multi_line`` lets quoted fields span lines; it makes each file one task,
+    so it is for text-heavy tables such as the catalog, not for large exports.
     """
-    reader = spark.read.options(**CSV_OPTIONS).options(**(options or {}))
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -83,12 +88,13 @@ def csv_to_parquet(
     parquet_path: str,
     schema: str | None = None,
     mode: str = "overwrite",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Convert a headered CSV to a Parquet folder with typed columns and read the copy back.
 
     Types come from ``schema`` or, without one, are inferred from the values.
     Later jobs read the Parquet copy: columnar, typed, and with pushdown.
     """
-    typed = read_csv(spark, csv_path, schema=schema, infer=schema is None)
+    typed = read_csv(spark, csv_path, schema=schema, infer=schema is None, multi_line=multi_line)
     write_parquet(typed, parquet_path, mode=mode)
     return read_parquet(spark, parquet_path)
