@@ -64,7 +64,7 @@ def decode_json(
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
     text = _text(value)
-    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
+    fields = df.select(F.from_json(F.lit(None).cast("string"), schema).alias("m")).schema["m"].dataType.fieldNames()
     if on_error == "fail":
         checked = F.when(
             ~is_json_object(text),
