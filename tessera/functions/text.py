@@ -20,15 +20,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed around values: blank, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def trim_space(c: str | Column) -> Column:
     """Remove surrounding white space of every kind (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c: str | Column) -> Column:
     """Text to double when it is a finite decimal number after trimming, else null."""
     text = _col(c).cast("string")
-    value = F.when(text.rlike(DECIMAL_PATTERN), trim_space(text).try_cast("double"))
+    # The pattern admits only decimal text; the cast itself ignores surrounding white space.
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(INFINITY), value)
 
 

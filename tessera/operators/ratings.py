@@ -120,8 +120,13 @@ def weighted_ranking(movies: DataFrame, ratings: DataFrame, m: float = DEFAULT_P
     inlines, so nothing is collected and no cross join is needed. Ids missing
     from the catalog keep null details; catalog movies without ratings are absent.
     """
-    overall = ratings.select(F.avg(nan_to_null("rating"))).scalar()
-    stats = rating_stats(ratings, ["movieId"])
+    v = nan_to_null("rating")
+    sums = ratings.groupBy("movieId").agg(F.sum(v).alias("__sum"), F.count(v).alias("count"))
+    # C is the sum of all ratings over their number, taken from the per-movie
+    # sums, so the subquery shares the per-movie aggregate instead of
+    # scanning the ratings again.
+    overall = sums.select(F.sum("__sum") / F.sum("count")).scalar()
+    stats = sums.select("movieId", (F.col("__sum") / F.col("count")).alias("rating"), "count")
     weighted = (F.col("rating") * F.col("count") + overall * F.lit(float(m))) / (F.col("count") + F.lit(float(m)))
     scored = stats.withColumn("weighted_mean", F.when(F.col("count") > 0, weighted))
     details = movies.select("movieId", "title", "genres")
