@@ -65,25 +65,22 @@ def decode_json(
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
     text = _text(value)
     fields = df.select(F.from_json(F.lit(None).cast("string"), schema).alias("m")).schema["m"].dataType.fieldNames()
-    # One parse with the target schema; the corrupt-record column is set when the
-    # text is not an object or a field has the wrong type.
-    parsed = F.from_json(text, f"{schema}, {_PROBE_ERROR} string", dict(STRICT_JSON, columnNameOfCorruptRecord=_PROBE_ERROR))
-    clean = parsed.isNotNull() & parsed[_PROBE_ERROR].isNull()
-    message = F.when(parsed.isNotNull(), F.struct(*[parsed[f].alias(f) for f in fields]))
-    if on_error == "null":
-        decoded = df.select(*keep, message.alias("_msg"))
-    elif on_error == "fail":
+    if on_error == "fail":
+        # The corrupt-record column is set when the text is not an object or a
+        # field has the wrong type; either fails the query.
+        parsed = F.from_json(text, f"{schema}, {_PROBE_ERROR} string", dict(STRICT_JSON, columnNameOfCorruptRecord=_PROBE_ERROR))
+        clean = parsed.isNotNull() & parsed[_PROBE_ERROR].isNull()
+        message = F.when(parsed.isNotNull(), F.struct(*[parsed[f].alias(f) for f in fields]))
         error = F.concat(F.lit("message is not a JSON object of the declared schema: "), F.coalesce(text, F.lit("null")))
         decoded = df.select(*keep, F.when(clean, message).otherwise(F.raise_error(error)).alias("_msg"))
     else:
-        # Only the messages with a parse problem are probed again, to tell a
-        # wrongly typed field (kept) from text that is no object (dropped). The
-        # message goes through a generator of zero or one rows, so the parse is
-        # not repeated by a separate filter.
-        keep_row = F.when(clean, F.lit(True)).otherwise(F.coalesce(parsed.isNotNull(), F.lit(False)) & is_json_object(text))
-        decoded = df.select(*keep, F.explode(F.filter(F.array(message), lambda _: keep_row)).alias("_msg"))
+        # The object probe parses into a single string field, which is cheap;
+        # measured, filtering on it first costs about as much as one decode.
+        source = df.where(is_json_object(text)) if on_error == "drop" else df
+        decoded = source.select(*keep, F.from_json(text, schema, STRICT_JSON).alias("_msg"))
     return decoded.select(*keep, *[F.col("_msg")[f].alias(f) for f in fields])
 
+
 def encode_json(df: DataFrame, columns: list[str] | None = None, alias: str = "value") -> DataFrame:
     """One JSON object per row, keys in column order, null fields written as JSON null."""
     cols = columns or df.columns

@@ -79,7 +79,7 @@ def device_replay_millis(
     return events.select("seq", "ts", "device")
 
 
-def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 4) -> DataFrame:
+def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2) -> DataFrame:
     """One pass of the telemetry replay through the windowed-mean stream job.
 
     The replay is published in ``segments`` appends; after each the stream job
@@ -95,7 +95,7 @@ def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str |
     return spark.read.parquet(sink.path)
 
 
-def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 4) -> DataFrame:
+def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2) -> DataFrame:
     """One pass of the narrow replay through the running-count stream and the latency monitor.
 
     The clock is fixed at the end of the replay (start + 10 ms * N), so each

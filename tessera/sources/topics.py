@@ -19,6 +19,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tessera.schemas import TOPIC_RECORD
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+KAFKA_PACKAGE_HINT = (
+    "Kafka topics need the spark-sql-kafka-0-10 package for this Spark and Scala version "
+    "on the classpath (for example via spark.jars.packages)"
+)
+
+
+def _kafka(load):
+    """Run a Kafka reader or writer step, turning a missing connector into a clear error."""
+    try:
+        return load()
+    except Exception as err:
+        if "kafka" in str(err).lower() and ("data source" in str(err).lower() or "DATA_SOURCE_NOT_FOUND" in str(err)):
+            raise RuntimeError(KAFKA_PACKAGE_HINT) from err
+        raise
 
 
 @dataclass(frozen=True)
@@ -66,7 +80,7 @@ def read_topic_stream(
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic, group_id)).option("startingOffsets", starting)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.load()
+        return _kafka(reader.load)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
@@ -76,7 +90,8 @@ def read_topic_stream(
 def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:
     """Every record currently in a topic, as a table."""
     if topic.is_kafka:
-        return spark.read.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", "earliest").load()
+        reader = spark.read.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", "earliest")
+        return _kafka(reader.load)
     return spark.read.schema(TOPIC_RECORD).parquet(topic.path).select(*RECORD_COLUMNS)
 
 
@@ -138,9 +153,10 @@ def publish(
     """
     v = F.col(value) if isinstance(value, str) else value
     if topic.is_kafka:
-        df.select(v.cast("binary").alias("value")).write.format("kafka").options(
+        writer = df.select(v.cast("binary").alias("value")).write.format("kafka").options(
             **{"kafka.bootstrap.servers": topic.servers or "", "topic": topic.name}
-        ).options(**topic.options).save()
+        ).options(**topic.options)
+        _kafka(writer.save)
         return
     _record_columns(df, topic, v, partition, offset, timestamp).write.mode("append").parquet(topic.path)
 
@@ -174,7 +190,8 @@ def publish_stream(
             F.lit(0).alias("timestampType"),
         )
         writer = records.writeStream.format("parquet").option("path", topic.path)
-    return _start(writer.option("checkpointLocation", checkpoint).outputMode(output_mode), trigger)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    return _kafka(lambda: _start(writer, trigger)) if topic.is_kafka else _start(writer, trigger)
 
 
 def _start(writer: DataStreamWriter, trigger: dict[str, object] | None) -> StreamingQuery:

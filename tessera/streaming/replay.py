@@ -1,10 +1,11 @@
 """Table replay: stored rows re-stamped as a stream of fresh events.
 
 Event ``i`` (0 <= i < n) carries row ``i mod N`` of the table in its order and
-the event time ``start + i * step``. Rather than generating ``n`` ids and
-joining them back to the rows, each row emits its own events
-``k, k + N, k + 2N, ...`` (``k`` its dense position), so the replay is a
-narrow projection after the one numbering step.
+the event time ``start + i * step``. For a moderate number of passes each row
+emits its own events ``k, k + N, k + 2N, ...`` (``k`` its dense position), a
+narrow projection after the one numbering step with no join. For very many
+passes over a small table the events come from a distributed range of ids
+joined back on ``i mod N``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tessera.sources.topics import Topic, publish
 
 # Replay defaults of the telemetry producers: 10 ms between events.
 STEP_MILLIS = 10
+# Above this many passes over the table, events are generated from a distributed
+# range and joined back to their rows, so no row expands into a long list in one task.
+MAX_PASSES_PER_ROW = 1024
 
 
 def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis: int = 0, step_millis: int = STEP_MILLIS) -> DataFrame:
@@ -34,12 +38,15 @@ def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis:
     n = total if n is None else int(n)
     loops = max(1, math.ceil(n / total))
     numbered = dense_ordinal(rows, order_col, "__k")
-    events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
-    seq = F.col("__k") + F.col("__loop") * F.lit(total)
-    events = events.withColumn("seq", seq.cast("bigint")).where(F.col("seq") < n)
+    if loops <= MAX_PASSES_PER_ROW:
+        events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
+        seq = F.col("__k") + F.col("__loop") * F.lit(total)
+        events = events.withColumn("seq", seq.cast("bigint")).where(F.col("seq") < n).drop("__loop")
+    else:
+        ids = rows.sparkSession.range(0, n).select(F.col("id").alias("seq"), F.pmod(F.col("id"), F.lit(total)).alias("__k"))
+        events = ids.join(numbered, "__k", "inner")
     events = events.withColumn("event_millis", (F.lit(int(start_millis)) + F.lit(int(step_millis)) * F.col("seq")).cast("bigint"))
-    return events.drop("__k", "__loop")
-
+    return events.drop("__k")
 
 def iso_text(event_millis: Column) -> Column:
     """Epoch milliseconds as ISO-8601 UTC text with microseconds and no zone."""

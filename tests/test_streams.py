@@ -103,3 +103,20 @@ def test_stream_from_latest_skips_existing(spark):
     append(spark, topic, [(3, telemetry(3, "newer", "4"))], 3)
     run_to_end(streams.telemetry_stream_from_latest(spark, topic, f"{base}/ck", sink, AVAILABLE_NOW))
     assert sorted(r.device for r in spark.read.parquet(sink.path).collect()) == ["new", "newer"]
+
+
+def test_replay_many_passes_uses_distributed_ids(spark):
+    from tessera.streaming import replay as replay_module
+
+    lines = spark.createDataFrame([(1, "a"), (2, "b")], "line_no long, device string")
+    many = replay_module.MAX_PASSES_PER_ROW * 2 + 3
+    events = device_events(replay(lines, "line_no", n=many, start_millis=0, step_millis=1))
+    rows = events.orderBy("seq").collect()
+    assert len(rows) == many
+    assert all(r.seq == i and r.ts == i and r.device == "ab"[i % 2] for i, r in enumerate(rows))
+
+
+def test_missing_kafka_connector_is_a_clear_error(spark):
+    topic = Topic("source-events", servers="localhost:1")
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        read_topic_table(spark, topic)
