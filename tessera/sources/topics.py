@@ -19,6 +19,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tessera.schemas import TOPIC_RECORD
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+# Default bound of a Kafka micro-batch. A first start on a long backlog would
+# otherwise read it all in one batch, and per-key state work (the running
+# count sorts one key's rows of a batch in one task) would grow with it.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 2_000_000
 KAFKA_PACKAGE_HINT = (
     "Kafka topics need the spark-sql-kafka-0-10 package for this Spark and Scala version "
     "on the classpath (for example via spark.jars.packages)"
@@ -73,13 +77,14 @@ def read_topic_stream(
     ``starting`` is ``earliest`` or ``latest``; it applies to the first start only,
     later starts resume from the checkpoint. ``max_per_trigger`` bounds a
     micro-batch (offsets for Kafka, files for a file topic), which bounds the
-    state work per key in each batch. For a file topic, ``latest`` is handled by
-    :func:`skip_existing`.
+    state work per key in each batch; Kafka reads default to
+    ``DEFAULT_MAX_OFFSETS_PER_TRIGGER``. A file topic is unbounded by default:
+    its order holds across appends, not across the files of one append. For a
+    file topic, ``latest`` is handled by :func:`skip_existing`.
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic, group_id)).option("startingOffsets", starting)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or DEFAULT_MAX_OFFSETS_PER_TRIGGER))
         return _kafka(reader.load)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_per_trigger:

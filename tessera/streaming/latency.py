@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.schemas import TIMED_DEVICE_COUNT
 from tessera.functions.json import decode_json
+from tessera.functions.time import stamp_millis
 
 MONITOR_LINE = "message: device=%s latency=%s device_count=%s"
 
@@ -17,7 +18,7 @@ def with_latency(counts: DataFrame, clock_millis: Column | None = None) -> DataF
     ``clock_millis`` defaults to the query's current time (fixed per micro-batch);
     pass a literal to measure against a fixed observation time.
     """
-    clock = clock_millis if clock_millis is not None else F.unix_millis(F.current_timestamp())
+    clock = clock_millis if clock_millis is not None else stamp_millis(F.current_timestamp())
     latency = (clock - F.col("ts")).cast("bigint")
     return counts.select(
         "device",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.json import to_json_object
-from tessera.functions.time import ISO_MICROS
+from tessera.functions.time import millis_to_timestamp, stamp_iso
 from tessera.operators.sequence import dense_ordinal
 from tessera.sources.topics import Topic, publish
 
@@ -48,16 +48,11 @@ def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis:
     events = events.withColumn("event_millis", (F.lit(int(start_millis)) + F.lit(int(step_millis)) * F.col("seq")).cast("bigint"))
     return events.drop("__k")
 
-def iso_text(event_millis: Column) -> Column:
-    """Epoch milliseconds as ISO-8601 UTC text with microseconds and no zone."""
-    ntz = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.timestamp_millis(event_millis).cast("timestamp_ntz"))
-    return F.date_format(ntz, ISO_MICROS)
-
 
 def telemetry_events(replayed: DataFrame, fields: list[str]) -> DataFrame:
     """Full telemetry events: ``seq`` and a JSON object of ``ts`` (ISO text) and the fields,
     every value a string, a null field written as the empty string."""
-    values = [iso_text(F.col("event_millis")).alias("ts")] + [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
+    values = [stamp_iso(millis_to_timestamp("event_millis")).alias("ts")] + [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
     return replayed.select("seq", "event_millis", to_json_object(values).alias("value"))
 
 
