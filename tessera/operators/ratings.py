@@ -173,14 +173,17 @@ def ratings_per_year(movies: DataFrame, ratings: DataFrame, after: int | None =
     """Rating rows of catalog movies per UTC calendar year, in year order.
 
     Ratings are first counted per (movieId, year) map-side, then kept only for
-    catalog ids by a semi join on that small table, then summed per year.
-    ``after`` keeps the years strictly greater than it.
+    catalog ids, then summed per year. The catalog check is an inner join with
+    the distinct catalog ids rather than a semi join: the optimizer would push
+    a semi join below the aggregate, onto the raw ratings, which is only cheap
+    while the catalog can be broadcast. ``after`` keeps the years strictly
+    greater than it.
     """
     per_movie_year = ratings.select("movieId", epoch_year("timestamp").alias("year")).groupBy("movieId", "year").count()
     if after is not None:
         per_movie_year = per_movie_year.where(F.col("year") > after)
-    catalog_ids = movies.select("movieId")
-    kept = per_movie_year.join(catalog_ids, "movieId", "left_semi")
+    catalog_ids = movies.select("movieId").distinct()
+    kept = per_movie_year.join(catalog_ids, "movieId", "inner")
     return kept.groupBy("year").agg(F.sum("count").cast("bigint").alias("count")).orderBy("year")
 
 
