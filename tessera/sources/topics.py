@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -103,22 +104,28 @@ def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:
 def skip_existing(spark: SparkSession, stream: DataFrame, topic: Topic, marker_path: str) -> DataFrame:
     """Start a file-topic stream at the latest offsets: drop records that were present at the first start.
 
-    The end offset of each partition at the first start is stored at
+    The end offset and latest append time of each partition at the first start are stored at
     ``marker_path`` (keep it beside the query's checkpoint) and reused on every
     restart, so a restart resumes rather than skipping again. The marker holds
     one row per partition and is broadcast into the stream.
     """
     try:
         marker = spark.read.parquet(marker_path)
-    except Exception:
+    except AnalysisException:
         try:
-            existing = read_topic_table(spark, topic).groupBy("partition").agg(F.max("offset").alias("__start_offset"))
-        except Exception:
-            existing = spark.createDataFrame([], "partition int, __start_offset bigint")
+            existing = read_topic_table(spark, topic).groupBy("partition").agg(
+                F.max("offset").alias("__start_offset"), F.max("timestamp").alias("__start_time")
+            )
+        except AnalysisException:
+            existing = spark.createDataFrame([], "partition int, __start_offset bigint, __start_time timestamp")
         existing.write.mode("errorifexists").parquet(marker_path)
         marker = spark.read.parquet(marker_path)
     joined = stream.join(F.broadcast(marker), "partition", "left")
-    return joined.where(F.col("__start_offset").isNull() | (F.col("offset") > F.col("__start_offset"))).select(*RECORD_COLUMNS)
+    # Records written by a stream sink carry no offset; their append time decides.
+    later = F.when(F.col("offset").isNotNull() & F.col("__start_offset").isNotNull(), F.col("offset") > F.col("__start_offset")).otherwise(
+        F.col("__start_time").isNull() | (F.col("timestamp") > F.col("__start_time"))
+    )
+    return joined.where(later).select(*RECORD_COLUMNS)
 
 
 def _record_columns(
