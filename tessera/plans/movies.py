@@ -214,16 +214,17 @@ def weighted_top_movies(
     parquet_dir: str,
     m: float = R.DEFAULT_PRIOR_WEIGHT,
     n: int = 20,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Whole weighted-ranking job: convert both CSV exports to Parquet folders
     (types inferred from the values), read the copies back, and return the ``n``
     movies with the highest Bayesian weighted mean, with titles and genres.
 
-    The Parquet folders ``<parquet_dir>/movies`` and ``<parquet_dir>/ratings``
-    are replaced when they exist.
+    The Parquet copies go to ``<parquet_dir>/movies`` and ``<parquet_dir>/ratings``;
+    ``mode="overwrite"`` replaces earlier copies there, by default they must not exist.
     """
     use_utc(spark)
     base = parquet_dir.rstrip("/")
-    movies = csv_to_parquet(spark, movies_csv, f"{base}/movies", multi_line=True)
-    ratings = csv_to_parquet(spark, ratings_csv, f"{base}/ratings")
+    movies = csv_to_parquet(spark, movies_csv, f"{base}/movies", mode=mode, multi_line=True)
+    ratings = csv_to_parquet(spark, ratings_csv, f"{base}/ratings", mode=mode)
     return R.top_weighted(R.weighted_ranking(movies, ratings, m), n)

@@ -87,13 +87,15 @@ def csv_to_parquet(
     csv_path: str,
     parquet_path: str,
     schema: str | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     multi_line: bool = False,
 ) -> DataFrame:
     """Convert a headered CSV to a Parquet folder with typed columns and read the copy back.
 
     Types come from ``schema`` or, without one, are inferred from the values.
-    Later jobs read the Parquet copy: columnar, typed, and with pushdown.
+    Later jobs read the Parquet copy: columnar, typed, and with pushdown. An
+    existing folder at ``parquet_path`` is an error unless the caller passes
+    ``mode="overwrite"`` to replace it.
     """
     typed = read_csv(spark, csv_path, schema=schema, infer=schema is None, multi_line=multi_line)
     write_parquet(typed, parquet_path, mode=mode)

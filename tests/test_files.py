@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import assert_same, duck
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.plans import files as FP
@@ -33,11 +35,13 @@ def test_csv_to_parquet_infers_types(spark):
     base = scratch_dir(spark, "c2p-test")
     write_csv(df, f"{base}/csv")
     out = FP.ratings_csv_to_parquet(spark, f"{base}/csv", f"{base}/pq")
+    with pytest.raises(AnalysisException):
+        FP.ratings_csv_to_parquet(spark, f"{base}/csv", f"{base}/pq")
     assert out.dtypes == [("userId", "bigint"), ("movieId", "bigint"), ("rating", "double"), ("timestamp", "bigint")]
     got = sorted(out.select("userId", F.when(F.isnan("rating"), None).otherwise(F.col("rating")).alias("r")).collect())
     assert [tuple(r) for r in got] == [(1, 4.5), (1, 4.5), (2, None), (3, None)]
-    # A second run replaces the earlier copy rather than appending to it.
-    assert FP.ratings_csv_to_parquet(spark, f"{base}/csv", f"{base}/pq").count() == 4
+    # In overwrite mode a second run replaces the earlier copy rather than appending to it.
+    assert FP.ratings_csv_to_parquet(spark, f"{base}/csv", f"{base}/pq", mode="overwrite").count() == 4
 
 
 def test_object_store_credentials_stay_out_of_plans(spark, odd):
