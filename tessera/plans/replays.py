@@ -79,7 +79,8 @@ def device_replay_millis(
     return events.select("seq", "ts", "device")
 
 
-def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2) -> DataFrame:
+def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2,
+                         partitions: int | None = None) -> DataFrame:
     """One pass of the telemetry replay through the windowed-mean stream job.
 
     The replay is published in ``segments`` appends; after each the stream job
@@ -91,11 +92,12 @@ def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str |
     sink = Sink("parquet", path=f"{base}/windows")
     replayed = _replayed(spark, readings_csv, None, None, REPLAY_START_MILLIS, STEP_MILLIS)
     events = telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]).checkpoint(eager=True)
-    _publish_and_run(events, topic, F.col("value"), segments, lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW))
+    _publish_and_run(events, topic, F.col("value"), segments, lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, partitions=partitions))
     return spark.read.parquet(sink.path)
 
 
-def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2) -> DataFrame:
+def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2,
+                         partitions: int | None = None) -> DataFrame:
     """One pass of the narrow replay through the running-count stream and the latency monitor.
 
     The clock is fixed at the end of the replay (start + 10 ms * N), so each
@@ -109,10 +111,10 @@ def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str |
     replayed = replay(lines, "line_no", total, REPLAY_START_MILLIS, STEP_MILLIS)
     events = device_events(replayed).withColumn("event_millis", F.col("ts")).checkpoint(eager=True)
     _publish_and_run(events, source, to_json_object(["ts", "device"]), segments,
-                     lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW))
+                     lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, partitions=partitions))
     clock = REPLAY_START_MILLIS + STEP_MILLIS * total
     sink = Sink("parquet", path=f"{base}/latency")
-    run_to_end(S.device_count_latency(spark, counts, f"{base}/latency-checkpoint", sink, clock, AVAILABLE_NOW))
+    run_to_end(S.device_count_latency(spark, counts, f"{base}/latency-checkpoint", sink, clock, AVAILABLE_NOW, partitions=partitions))
     return spark.read.parquet(sink.path).select("device", "device_count", "ts", "latency")
 
 

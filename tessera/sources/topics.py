@@ -15,9 +15,10 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.schemas import TOPIC_RECORD
+from tessera.streaming.sinks import launch
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 # Default bound of a Kafka micro-batch. A first start on a long backlog would
@@ -180,6 +181,7 @@ def publish_stream(
     value: str | Column = "value",
     trigger: dict[str, object] | None = None,
     output_mode: str = "append",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish a stream's ``value`` column as unkeyed messages; the checkpoint makes restarts resume.
 
@@ -203,10 +205,4 @@ def publish_stream(
         )
         writer = records.writeStream.format("parquet").option("path", topic.path)
     writer = writer.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    return _kafka(lambda: _start(writer, trigger)) if topic.is_kafka else _start(writer, trigger)
-
-
-def _start(writer: DataStreamWriter, trigger: dict[str, object] | None) -> StreamingQuery:
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return launch(writer, sdf.sparkSession, trigger, partitions, _kafka if topic.is_kafka else None)

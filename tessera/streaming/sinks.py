@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # The telemetry jobs' processing-time trigger.
 EVERY_TWO_SECONDS = {"processingTime": "2 seconds"}
@@ -25,8 +29,42 @@ class Sink:
 CONSOLE = Sink("console")
 
 
-def start(sdf: DataFrame, sink: Sink, checkpoint: str, trigger: dict[str, object] | None = None, output_mode: str = "append") -> StreamingQuery:
-    """Start ``sdf`` into ``sink`` with its checkpoint; reusing the checkpoint resumes the query."""
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use ``partitions`` shuffle partitions for queries started inside the block.
+
+    A stream query copies the session's settings when it starts, and its first
+    start fixes the number of state partitions in the checkpoint; later starts on
+    that checkpoint keep it whatever the session says. The session setting is
+    restored on leaving the block.
+    """
+    if partitions is None:
+        yield
+        return
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
+def launch(writer: DataStreamWriter, spark: SparkSession, trigger: dict[str, object] | None,
+           partitions: int | None = None, wrap: Callable[[Callable[[], StreamingQuery]], StreamingQuery] | None = None) -> StreamingQuery:
+    """Start a configured writer with its trigger and number of state partitions."""
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with state_partitions(spark, partitions):
+        return wrap(writer.start) if wrap else writer.start()
+
+
+def start(sdf: DataFrame, sink: Sink, checkpoint: str, trigger: dict[str, object] | None = None, output_mode: str = "append",
+          partitions: int | None = None) -> StreamingQuery:
+    """Start ``sdf`` into ``sink`` with its checkpoint; reusing the checkpoint resumes the query.
+
+    ``partitions`` sets the number of state partitions for a first start (see
+    :func:`state_partitions`); by default the session's shuffle partitions apply.
+    """
     writer = sdf.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink.kind == "console":
         writer = writer.format("console").option("truncate", "false").option("numRows", "1000")
@@ -38,9 +76,7 @@ def start(sdf: DataFrame, sink: Sink, checkpoint: str, trigger: dict[str, object
         writer = writer.format("memory").queryName(sink.name or "stream_rows")
     else:
         raise ValueError(f"unknown sink kind {sink.kind!r}")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return launch(writer, sdf.sparkSession, trigger, partitions)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
