@@ -120,3 +120,14 @@ def test_missing_kafka_connector_is_a_clear_error(spark):
     topic = Topic("source-events", servers="localhost:1")
     with pytest.raises(RuntimeError, match="spark-sql-kafka"):
         read_topic_table(spark, topic)
+
+
+def test_state_partitions_apply_to_the_query_not_the_session(spark):
+    base = scratch_dir(spark, "parts")
+    topic = Topic("source-events", path=f"{base}/topic")
+    append(spark, topic, [(0, telemetry(0, "a", "1")), (40, telemetry(40, "a", "2")), (90, telemetry(90, "b", "3"))], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck", Sink("parquet", path=f"{base}/out"), AVAILABLE_NOW, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    run_to_end(query)
+    assert [op["numShufflePartitions"] for op in query.lastProgress["stateOperators"]] == [3]
