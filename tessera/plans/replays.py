@@ -32,11 +32,8 @@ def _lines(spark: SparkSession, readings_csv: str) -> DataFrame:
     return lines.withColumn("line_no", parse_long("line_no"))
 
 
-def _replayed(spark: SparkSession, readings_csv: str, loops: int | None, n: int | None, start_millis: int, step_millis: int) -> DataFrame:
-    lines = _lines(spark, readings_csv)
-    if n is None and loops is not None:
-        n = loops * lines.count()
-    return replay(lines, "line_no", n, start_millis, step_millis)
+def _replayed(spark: SparkSession, readings_csv: str, passes: int, n: int | None, start_millis: int, step_millis: int) -> DataFrame:
+    return replay(_lines(spark, readings_csv), "line_no", n, start_millis, step_millis, passes=passes)
 
 
 def telemetry_replay_iso(
@@ -90,7 +87,7 @@ def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str |
     base = workdir or scratch_dir(spark, "replay-windows")
     topic = Topic(TELEMETRY_TOPIC, path=f"{base}/topic")
     sink = Sink("parquet", path=f"{base}/windows")
-    replayed = _replayed(spark, readings_csv, None, None, REPLAY_START_MILLIS, STEP_MILLIS)
+    replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS)
     events = telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]).checkpoint(eager=True)
     _publish_and_run(events, topic, F.col("value"), segments, lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, partitions=partitions))
     return spark.read.parquet(sink.path)

@@ -27,17 +27,20 @@ STEP_MILLIS = 10
 MAX_PASSES_PER_ROW = 1024
 
 
-def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis: int = 0, step_millis: int = STEP_MILLIS) -> DataFrame:
+def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis: int = 0, step_millis: int = STEP_MILLIS,
+           passes: int = 1) -> DataFrame:
     """Events ``seq`` 0..n-1 with ``event_millis = start + step * seq``, each carrying row ``seq mod N``.
 
-    ``n`` defaults to one pass (N events). An empty table cannot be replayed.
+    ``n`` defaults to ``passes`` passes over the table (``passes * N`` events).
+    An empty table cannot be replayed.
     """
-    total = rows.count()
+    stats = rows.agg(F.count(F.lit(1)).alias("rows"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    total = int(stats.rows)
     if total == 0:
         raise ValueError("cannot replay an empty table")
-    n = total if n is None else int(n)
+    n = passes * total if n is None else int(n)
     loops = max(1, math.ceil(n / total))
-    numbered = dense_ordinal(rows, order_col, "__k")
+    numbered = dense_ordinal(rows, order_col, "__k", bounds=(int(stats.lo), int(stats.hi)))
     if loops <= MAX_PASSES_PER_ROW:
         events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
         seq = F.col("__k") + F.col("__loop") * F.lit(total)
