@@ -56,3 +56,11 @@ def test_object_store_credentials_stay_out_of_plans(spark, odd):
     plan = df._jdf.queryExecution().toString()
     assert "fake-secret-for-test" not in plan and "fake-token-for-test" not in plan and "AKIAFAKEFORTEST" not in plan
     assert df.count() == spark.read.parquet(os.path.join(odd, "movies.parquet")).count()
+
+
+def test_missing_object_store_connector_is_a_clear_error(spark):
+    # Made-up credentials for the test; no object store is contacted.
+    creds = TemporaryCredentials("AKIAFAKEFORTEST", "fake-secret-for-test", "fake-token-for-test")
+    with pytest.raises(RuntimeError) as err:
+        read_csv_from_store(spark, "s3a://example-bucket/movies.csv", creds)
+    assert "hadoop-aws" in str(err.value) and "fake" not in str(err.value)
