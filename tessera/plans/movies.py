@@ -90,6 +90,18 @@ def weighted_ranking_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weighted_ranking(movies, ratings, R.DEFAULT_PRIOR_WEIGHT)
 
 
+# Prior weight of the small-prior ranking: a few virtual votes, so movies with many
+# ratings keep close to their own mean and the order differs from the global mean's.
+SMALL_PRIOR_WEIGHT = 5
+WEIGHTED_RANKING_SMALL_PRIOR_SQL = WEIGHTED_RANKING_SQL.replace("25000.0", f"{SMALL_PRIOR_WEIGHT}.0")
+
+
+def weighted_ranking_small_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bayesian weighted mean of every rated movie id with a prior weight of 5 votes."""
+    movies, ratings = _inputs(spark, data_dir)
+    return R.weighted_ranking(movies, ratings, SMALL_PRIOR_WEIGHT)
+
+
 RATED_MOVIES_SQL = "SELECT * FROM movies m WHERE EXISTS (SELECT 1 FROM ratings r WHERE r.movieId = m.movieId)"
 
 

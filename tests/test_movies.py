@@ -13,6 +13,7 @@ CASES = [
     (M.movie_rating_stats, M.MOVIE_RATING_STATS_SQL, False),
     (M.global_mean_rating, M.GLOBAL_MEAN_RATING_SQL, False),
     (M.weighted_ranking_all, M.WEIGHTED_RANKING_SQL, False),
+    (M.weighted_ranking_small_prior, M.WEIGHTED_RANKING_SMALL_PRIOR_SQL, False),
     (M.rated_movies, M.RATED_MOVIES_SQL, False),
     (M.rating_histogram, M.RATING_HISTOGRAM_SQL, False),
     (M.lowest_rating_buckets, M.LOWEST_RATING_BUCKETS_SQL, True),
