@@ -7,8 +7,12 @@ stamped ``start + 10 ms * i``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.json import to_json_object
 from tessera.functions.text import parse_long
@@ -103,10 +107,9 @@ def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str |
     base = workdir or scratch_dir(spark, "replay-latency")
     source = Topic(DEVICE_TOPIC, path=f"{base}/topic")
     counts = Topic("my-sink-topic", path=f"{base}/counts")
-    lines = _lines(spark, readings_csv)
-    total = lines.count()
-    replayed = replay(lines, "line_no", total, REPLAY_START_MILLIS, STEP_MILLIS)
+    replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS)
     events = device_events(replayed).withColumn("event_millis", F.col("ts")).checkpoint(eager=True)
+    total = events.count()
     _publish_and_run(events, source, to_json_object(["ts", "device"]), segments,
                      lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, partitions=partitions))
     clock = REPLAY_START_MILLIS + STEP_MILLIS * total
@@ -115,10 +118,11 @@ def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str |
     return spark.read.parquet(sink.path).select("device", "device_count", "ts", "latency")
 
 
-def _publish_and_run(events: DataFrame, topic: Topic, value, segments: int, run) -> None:
+def _publish_and_run(events: DataFrame, topic: Topic, value: Column, segments: int, run: Callable[[], StreamingQuery]) -> None:
+    """Publish the events in ``segments`` successive appends, running the stream job after each."""
     bounds = events.agg(F.min("seq"), F.max("seq")).first()
     lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(1, -(-(hi - lo + 1) // segments))
+    width = max(1, math.ceil((hi - lo + 1) / segments))
     for begin in range(lo, hi + 1, width):
         publish_events(events.where((F.col("seq") >= begin) & (F.col("seq") < begin + width)), topic, value)
         run_to_end(run())
