@@ -49,3 +49,21 @@ def test_plans_stay_in_the_jvm(spark, sf001):
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
     scan = movies.movie_rating_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "userId" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_most_rated_job_plan(spark, sf001):
+    import os
+
+    from tessera.plans import movies
+    from tessera.session import scratch_dir
+    from tessera.sources.files import write_csv
+
+    base = scratch_dir(spark, "plan")
+    for table in ("movies", "ratings"):
+        write_csv(spark.read.parquet(os.path.join(sf001, f"{table}.parquet")), f"{base}/{table}")
+    plan = movies.most_rated_movies(spark, f"{base}/movies", f"{base}/ratings")._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Python" not in plan
+    # Ratings are read for two columns only and aggregated before they meet the catalog.
+    assert "struct<movieId:string,rating:string>" in plan
+    # The tree prints parents first: the join must sit above the per-movie aggregate.
+    assert plan.index("Join") < plan.index("HashAggregate")
