@@ -73,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--topic-path")
     job.add_argument("--narrow", action="store_true", help="{ts, device} events in epoch milliseconds")
     job.add_argument("-n", type=int, help="number of events (default: two passes)")
+    job.add_argument("--stream", action="store_true", help="publish continuously until stopped")
+    job.add_argument("--rows-per-second", type=int, default=100)
+    job.add_argument("--checkpoint", help="checkpoint of the continuous replay")
     return parser
 
 
@@ -102,6 +105,12 @@ def main(argv: list[str] | None = None) -> None:
             target = _topic(args.target, args.servers, args.target_path)
             query = streams.device_count_stream(spark, source, target, args.checkpoint, trigger, partitions=args.partitions)
         query.awaitTermination()
+    elif args.job == "replay" and args.stream:
+        if not args.checkpoint:
+            raise SystemExit("--stream needs --checkpoint")
+        name = replays.DEVICE_TOPIC if args.narrow else replays.TELEMETRY_TOPIC
+        topic = _topic(name, args.servers, args.topic_path)
+        replays.stream_replay(spark, args.readings, topic, args.checkpoint, args.rows_per_second, args.narrow).awaitTermination()
     elif args.job == "replay":
         if args.narrow:
             topic = _topic(replays.DEVICE_TOPIC, args.servers, args.topic_path)

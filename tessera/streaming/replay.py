@@ -5,7 +5,8 @@ the event time ``start + i * step``. For a moderate number of passes each row
 emits its own events ``k, k + N, k + 2N, ...`` (``k`` its dense position), a
 narrow projection after the one numbering step with no join. For very many
 passes over a small table the events come from a distributed range of ids
-joined back on ``i mod N``.
+joined back on ``i mod N``. :func:`replay_stream` is the endless form: a
+``rate`` source of ticks joined to the numbered table.
 """
 
 from __future__ import annotations
@@ -52,6 +53,27 @@ def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis:
     return events.drop("__k")
 
 
+def replay_stream(rows: DataFrame, order_col: str, rows_per_second: int = 100) -> DataFrame:
+    """Endless replay as a stream: one event per tick of a ``rate`` source, event ``i``
+    carrying row ``i mod N`` and stamped with the tick's time (``event_millis``).
+
+    The numbered table is the static side of a stream-static join on ``i mod N``;
+    the planner broadcasts it when its size allows and shuffles it otherwise.
+    """
+    stats = rows.agg(F.count(F.lit(1)).alias("rows"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    total = int(stats.rows)
+    if total == 0:
+        raise ValueError("cannot replay an empty table")
+    numbered = dense_ordinal(rows, order_col, "__k", bounds=(int(stats.lo), int(stats.hi)))
+    ticks = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", str(int(rows_per_second))).load()
+    events = ticks.select(
+        F.col("value").alias("seq"),
+        F.pmod(F.col("value"), F.lit(total)).alias("__k"),
+        F.unix_millis(F.col("timestamp")).alias("event_millis"),
+    )
+    return events.join(numbered, "__k", "inner").drop("__k")
+
+
 def telemetry_events(replayed: DataFrame, fields: list[str]) -> DataFrame:
     """Full telemetry events: ``seq`` and a JSON object of ``ts`` (ISO text) and the fields,
     every value a string, a null field written as the empty string."""

@@ -131,3 +131,24 @@ def test_state_partitions_apply_to_the_query_not_the_session(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     run_to_end(query)
     assert [op["numShufflePartitions"] for op in query.lastProgress["stateOperators"]] == [3]
+
+
+def test_stream_replay_loops_over_the_table(spark):
+    import time
+
+    from tessera.streaming.replay import replay_stream
+
+    lines = spark.createDataFrame([(10, "a"), (20, "b"), (30, "c")], "line_no long, device string")
+    events = device_events(replay_stream(lines, "line_no", rows_per_second=50))
+    base = scratch_dir(spark, "replay-stream")
+    query = events.writeStream.format("parquet").option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck").start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 3):
+            time.sleep(1)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{base}/out").collect()
+    assert len(rows) >= 3
+    assert all(r.device == "abc"[r.seq % 3] for r in rows)
+    assert len({r.seq for r in rows}) == len(rows)
