@@ -152,3 +152,26 @@ def test_stream_replay_loops_over_the_table(spark):
     assert len(rows) >= 3
     assert all(r.device == "abc"[r.seq % 3] for r in rows)
     assert len({r.seq for r in rows}) == len(rows)
+
+
+def test_continuous_replay_job_publishes_narrow_events(spark):
+    import time
+
+    from tessera.plans.replays import stream_replay
+    from tessera.sources.files import write_csv
+
+    base = scratch_dir(spark, "replay-job")
+    lines = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "line_no long, device string")
+    write_csv(lines, f"{base}/csv")
+    topic = Topic("my-source-topic", path=f"{base}/topic")
+    query = stream_replay(spark, f"{base}/csv", topic, f"{base}/ck", rows_per_second=20, narrow=True)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 2):
+            time.sleep(1)
+    finally:
+        query.stop()
+    values = read_topic_table(spark, topic).select(F.col("value").cast("string").alias("value"))
+    events = decode_json(values, "ts bigint, device string", on_error="fail").collect()
+    assert events and {e.device for e in events} <= {"a", "", "c"}
+    assert all(e.ts is not None for e in events)
