@@ -66,3 +66,35 @@ def test_running_count_matches_window(spark, rows, width):
     got = running_count(df, "k", ["t", "o"], F.floor(F.col("t") / width), "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "o")))
     assert sorted((r.o, r.n) for r in got.collect()) == sorted((r.o, r.n) for r in want.collect())
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "b", None]), st.integers(0, 5)), min_size=1, max_size=40),
+       st.lists(st.integers(1, 39), max_size=3))
+def test_stream_count_equals_backfill_for_any_batch_split(spark, events, cuts):
+    from tessera.plans import streams
+    from tessera.sources.topics import Topic, publish, read_topic_table
+    from tessera.streaming.sinks import AVAILABLE_NOW, run_to_end
+
+    base = scratch_dir(spark, "prop-split")
+    source, target = Topic("in", path=f"{base}/in"), Topic("out", path=f"{base}/out")
+    # Broker time rises with the offset; several events may share a second.
+    rows = [(i, i // 3, json_text(i, d)) for i, (d, _) in enumerate(events)]
+    bounds = [0, *sorted({c for c in cuts if c < len(rows)}), len(rows)]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = spark.createDataFrame(rows[lo:hi], "offset long, t long, value string").coalesce(1)
+        publish(part, source, partition=F.lit(0), offset=F.col("offset"), timestamp=F.timestamp_seconds("t"))
+    run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW, max_per_trigger=1, partitions=2))
+    values = read_topic_table(spark, target).select(F.col("value").cast("string").alias("value"))
+    got = sorted((r.ts, r.device_count) for r in decode_json(values, "ts bigint, device string, device_count bigint", on_error="fail").collect())
+    records = spark.createDataFrame(rows, "offset long, t long, value string").select(
+        F.col("offset"), F.lit(0).alias("partition"), F.timestamp_seconds("t").alias("timestamp"), "value")
+    decoded = decode_json(records, "ts bigint, device string", keep=("timestamp", "partition", "offset"), on_error="drop")
+    want = sorted((r.ts, r.n) for r in running_count(decoded, "device", ["timestamp", "partition", "offset"], F.lit(0), "n").collect())
+    assert got == want
+
+
+def json_text(i: int, device: str | None) -> str:
+    import json
+
+    return json.dumps({"ts": i, "device": device}) if device is not None else json.dumps({"ts": i})
