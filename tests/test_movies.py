@@ -28,3 +28,10 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir).toPandas(), duck(data_dir, sql), ordered=ordered)
+
+
+def test_lowest_rating_bucket_ids_are_python_ints_in_order(spark, odd):
+    result = M.lowest_rating_bucket_ids(spark, odd)
+    want = [int(v) for v in duck(odd, M.LOWEST_RATING_BUCKETS_SQL)["movieId"]]
+    assert result.movie_ids == want and all(type(v) is int for v in result.movie_ids)
+    assert len(result.movie_ids) <= 100
