@@ -82,3 +82,11 @@ def test_dense_ordinal(spark):
     df = spark.createDataFrame([(v,) for v in [5, 100, 7, 3, 1000000, 42]], "v long")
     got = sorted((r.v, r.ordinal) for r in dense_ordinal(df, "v", target_buckets=3).collect())
     assert got == [(3, 0), (5, 1), (7, 2), (42, 3), (100, 4), (1000000, 5)]
+
+
+def test_dense_ordinal_with_bunched_values_falls_back_to_sampled_ranges(spark):
+    # Nearly all values sit in the first of two equal ranges; the bound of 50 rows forces re-cutting.
+    values = list(range(300)) + [10**15]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = sorted((r.v, r.ordinal) for r in dense_ordinal(df, "v", target_buckets=2, max_bucket_rows=50).collect())
+    assert got == [(v, i) for i, v in enumerate(values)]
