@@ -90,3 +90,12 @@ def test_dense_ordinal_with_bunched_values_falls_back_to_sampled_ranges(spark):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     got = sorted((r.v, r.ordinal) for r in dense_ordinal(df, "v", target_buckets=2, max_bucket_rows=50).collect())
     assert got == [(v, i) for i, v in enumerate(values)]
+
+
+def test_running_count_moves_to_finer_buckets_when_one_is_too_full(spark):
+    # One burst: 200 rows of the hot key in the first coarse bucket; a bound of 30 rows forces the fine bucket.
+    rows = [("hot", i // 10, i) for i in range(200)] + [("cold", 500 + i, 200 + i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t long, o long")
+    got = running_count(df, "k", ["t", "o"], [F.floor(F.col("t") / 1000), F.col("t")], "n", max_bucket_rows=30)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "o")))
+    assert sorted((r.o, r.n) for r in got.collect()) == sorted((r.o, r.n) for r in want.collect())
