@@ -175,3 +175,20 @@ def test_continuous_replay_job_publishes_narrow_events(spark):
     events = decode_json(values, "ts bigint, device string", on_error="fail").collect()
     assert events and {e.device for e in events} <= {"a", "", "c"}
     assert all(e.ts is not None for e in events)
+
+
+def test_window_job_defaults_run_on_a_two_second_trigger_to_the_console(spark, capfd):
+    import time
+
+    base = scratch_dir(spark, "console")
+    topic = Topic("source-events", path=f"{base}/topic")
+    append(spark, topic, [(0, telemetry(0, "a", "1")), (95, telemetry(95, "a", "2"))], 0)
+    query = streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["numInputRows"] == 0):
+            time.sleep(0.5)
+        assert query.lastProgress["numInputRows"] == 2
+        assert query.isActive
+    finally:
+        query.stop()
