@@ -177,7 +177,7 @@ def test_continuous_replay_job_publishes_narrow_events(spark):
     assert all(e.ts is not None for e in events)
 
 
-def test_window_job_defaults_run_on_a_two_second_trigger_to_the_console(spark, capfd):
+def test_window_job_defaults_run_on_a_two_second_trigger_to_the_console(spark):
     import time
 
     base = scratch_dir(spark, "console")
