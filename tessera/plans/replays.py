@@ -18,7 +18,7 @@ from tessera.functions.json import to_json_object
 from tessera.functions.text import parse_long
 from tessera.plans import streams as S
 from tessera.schemas import READING_COLUMNS
-from tessera.session import scratch_dir, use_utc
+from tessera.session import cut_lineage, scratch_dir, use_utc
 from tessera.sources.files import read_csv
 from tessera.sources.topics import Topic, publish_stream
 from tessera.streaming.replay import STEP_MILLIS, device_events, publish_events, replay, replay_stream, telemetry_events
@@ -56,7 +56,7 @@ def telemetry_replay_iso(
     string (null as empty text). Returns the published events: seq and value.
     """
     replayed = _replayed(spark, readings_csv, 2, n, start_millis, step_millis)
-    events = telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]).checkpoint(eager=True)
+    events = cut_lineage(telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]))
     publish_events(events, topic, F.col("value"), segments=segments)
     return events.select("seq", "value")
 
@@ -75,7 +75,7 @@ def device_replay_millis(
     Returns the published events: seq, ts and device (null devices as empty text).
     """
     replayed = _replayed(spark, readings_csv, 2, n, start_millis, step_millis)
-    events = device_events(replayed).withColumn("event_millis", F.col("ts")).checkpoint(eager=True)
+    events = cut_lineage(device_events(replayed).withColumn("event_millis", F.col("ts")))
     publish_events(events, topic, to_json_object(["ts", "device"]), segments=segments)
     return events.select("seq", "ts", "device")
 
@@ -117,7 +117,7 @@ def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str |
     topic = Topic(TELEMETRY_TOPIC, path=f"{base}/topic")
     sink = Sink("parquet", path=f"{base}/windows")
     replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS)
-    events = telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]).checkpoint(eager=True)
+    events = cut_lineage(telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]))
     _publish_and_run(events, topic, F.col("value"), segments, lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, partitions=partitions))
     return spark.read.parquet(sink.path)
 
@@ -133,7 +133,7 @@ def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str |
     source = Topic(DEVICE_TOPIC, path=f"{base}/topic")
     counts = Topic("my-sink-topic", path=f"{base}/counts")
     replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS)
-    events = device_events(replayed).withColumn("event_millis", F.col("ts")).checkpoint(eager=True)
+    events = cut_lineage(device_events(replayed).withColumn("event_millis", F.col("ts")))
     total = events.count()
     _publish_and_run(events, source, to_json_object(["ts", "device"]), segments,
                      lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, partitions=partitions))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -69,3 +69,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=False)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from the copy.
+
+    Later stages read the copy instead of recomputing its lineage, and a lost
+    executor costs only the tasks that read it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

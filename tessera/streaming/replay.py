@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.json import to_json_object
 from tessera.functions.time import millis_to_timestamp, stamp_iso
 from tessera.operators.sequence import dense_ordinal
+from tessera.session import cut_lineage
 from tessera.sources.topics import Topic, publish
 
 # Replay defaults of the telemetry producers: 10 ms between events.
@@ -108,7 +109,7 @@ def publish_events(events: DataFrame, topic: Topic, value: Column, segments: int
     if segments <= 1:
         append(events)
         return
-    stable = events.checkpoint(eager=True)
+    stable = cut_lineage(events)
     bounds = stable.agg(F.min("seq"), F.max("seq")).first()
     if bounds is None or bounds[0] is None:
         return

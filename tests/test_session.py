@@ -26,3 +26,12 @@ def test_use_utc_pins_the_session_zone(spark):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_cut_lineage_keeps_rows_and_reads_from_the_copy(spark):
+    from tessera.session import cut_lineage
+
+    df = spark.range(100).selectExpr("id", "id * 2 AS twice")
+    copy = cut_lineage(df)
+    assert sorted(copy.collect()) == sorted(df.collect())
+    assert "Range" not in copy._jdf.queryExecution().executedPlan().toString()
