@@ -45,5 +45,8 @@ def profiles(tables: dict[str, DataFrame]) -> DataFrame:
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name and its number of rows, repeated rows included."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, df in tables.items()
+    ]
     return reduce(DataFrame.unionAll, parts)

@@ -118,7 +118,10 @@ def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str |
     sink = Sink("parquet", path=f"{base}/windows")
     replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS)
     events = cut_lineage(telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]))
-    _publish_and_run(events, topic, F.col("value"), segments, lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, partitions=partitions))
+    _publish_and_run(
+        events, topic, F.col("value"), segments,
+        lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, partitions=partitions),
+    )
     return spark.read.parquet(sink.path)
 
 

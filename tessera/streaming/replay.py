@@ -78,7 +78,8 @@ def replay_stream(rows: DataFrame, order_col: str, rows_per_second: int = 100) -
 def telemetry_events(replayed: DataFrame, fields: list[str]) -> DataFrame:
     """Full telemetry events: ``seq`` and a JSON object of ``ts`` (ISO text) and the fields,
     every value a string, a null field written as the empty string."""
-    values = [stamp_iso(millis_to_timestamp("event_millis")).alias("ts")] + [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
+    stamp = stamp_iso(millis_to_timestamp("event_millis")).alias("ts")
+    values = [stamp] + [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
     return replayed.select("seq", "event_millis", to_json_object(values).alias("value"))
 
 
