@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import trim_space
+
 # Reader options for RFC 8259 text; time fields without a zone are read as UTC.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,11 +37,18 @@ def is_json_object(c: str | Column) -> Column:
 
     The probe schema has a single string field, which accepts any JSON value,
     so the corrupt-record column is set only when the text itself is not an object.
+    The parser stops after the first value, so text after the closing brace is
+    ruled out separately.
     """
     text = _text(c)
     opts = dict(STRICT_JSON, columnNameOfCorruptRecord=_PROBE_ERROR)
     probe = F.from_json(text, _PROBE, opts)
-    return F.coalesce(probe.isNotNull() & probe[_PROBE_ERROR].isNull(), F.lit(False))
+    return F.coalesce(_ends_object(text) & probe.isNotNull() & probe[_PROBE_ERROR].isNull(), F.lit(False))
+
+
+def _ends_object(text: Column) -> Column:
+    """The text, trimmed of white space, ends with the closing brace of an object."""
+    return trim_space(text).endswith("}")
 
 
 def decode_json(
@@ -72,12 +81,13 @@ def decode_json(
         clean = parsed.isNotNull() & parsed[_PROBE_ERROR].isNull()
         message = F.when(parsed.isNotNull(), F.struct(*[parsed[f].alias(f) for f in fields]))
         error = F.concat(F.lit("message is not a JSON object of the declared schema: "), F.coalesce(text, F.lit("null")))
-        decoded = df.select(*keep, F.when(clean, message).otherwise(F.raise_error(error)).alias("_msg"))
+        decoded = df.select(*keep, F.when(clean & _ends_object(text), message).otherwise(F.raise_error(error)).alias("_msg"))
     else:
         # The object probe parses into a single string field, which is cheap;
         # measured, filtering on it first costs about as much as one decode.
         source = df.where(is_json_object(text)) if on_error == "drop" else df
-        decoded = source.select(*keep, F.from_json(text, schema, STRICT_JSON).alias("_msg"))
+        parsed = F.from_json(text, schema, STRICT_JSON)
+        decoded = source.select(*keep, (parsed if on_error == "drop" else F.when(_ends_object(text), parsed)).alias("_msg"))
     return decoded.select(*keep, *[F.col("_msg")[f].alias(f) for f in fields])
 
 
