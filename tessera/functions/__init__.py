@@ -1,0 +1 @@
+"""Column expressions: typing of text values, JSON decoding and encoding, calendar and clock helpers."""

@@ -1,0 +1 @@
+"""DataFrame transforms: ratings statistics and rankings, telemetry summaries and windows, profiles, running counts."""

@@ -1,0 +1 @@
+"""Sources and sinks: CSV and Parquet files, object-store reads, Kafka and file-backed topics."""
