@@ -52,7 +52,7 @@ def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str
         "Content-Length": len(block),
     }
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items() if value is not None)
-    packer = zlib.compressobj(6, wbits=31)
+    packer = zlib.compressobj(3, wbits=31)
     return packer.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
