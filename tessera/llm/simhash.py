@@ -37,8 +37,8 @@ CHUNK = 1 << 14
 #: Longest list of a partition value whose members meet in pairs. A member of a longer one costs more in
 #: pairs than the 2,081 hubs that link it without any.
 MAX_LIST = 2048
-#: Cost of a candidate pair against that of a probe: it is as wide as two and is made after the shuffle.
-PAIR_COST = 4
+#: Cost of a candidate pair against that of a probe: the join verifies it in place, while probes are shuffled and sorted.
+PAIR_COST = 0.1
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
