@@ -93,8 +93,8 @@ def main(argv: list[str] | None = None) -> None:
             write_parquet(summary.light_counts, f"{args.out}/light_counts")
             write_parquet(summary.mean_temp, f"{args.out}/mean_temp")
         else:
-            summary.light_counts.show(1000, truncate=False)
-            summary.mean_temp.show(1000, truncate=False)
+            summary.light_counts.show(2**31 - 1, truncate=False)
+            summary.mean_temp.show(2**31 - 1, truncate=False)
     elif args.job in ("window-means", "device-counts"):
         trigger = AVAILABLE_NOW if args.once else EVERY_TWO_SECONDS
         source = _topic(args.source, args.servers, args.source_path)

@@ -22,8 +22,9 @@ STRICT_JSON = {
 }
 # Writer options: keep null fields, write instants as ISO-8601 UTC text.
 JSON_OUT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_PROBE_ERROR = "__json_error__"
-_PROBE = f"__probe__ string, {_PROBE_ERROR} string"
+_BAD_RECORD = "__json_error__"
+# ISO-8601 date and time, with or without a fraction and a zone.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 ON_ERROR = ("null", "drop", "fail")
 
 
@@ -33,22 +34,14 @@ def _text(c: str | Column) -> Column:
 
 
 def is_json_object(c: str | Column) -> Column:
-    """True when the text is one JSON object; false for null, empty, truncated or non-object text.
+    """True when the text is one JSON object and nothing else; false for null, empty, truncated or other text.
 
-    The probe schema has a single string field, which accepts any JSON value,
-    so the corrupt-record column is set only when the text itself is not an object.
-    The parser stops after the first value, so text after the closing brace is
-    ruled out separately.
+    The text is read as the first element of a list that ends with a mark. Text after the object breaks the
+    list, adds an element or hides the mark.
     """
-    text = _text(c)
-    opts = dict(STRICT_JSON, columnNameOfCorruptRecord=_PROBE_ERROR)
-    probe = F.from_json(text, _PROBE, opts)
-    return F.coalesce(_ends_object(text) & probe.isNotNull() & probe[_PROBE_ERROR].isNull(), F.lit(False))
-
-
-def _ends_object(text: Column) -> Column:
-    """The text, trimmed of white space, ends with the closing brace of an object."""
-    return trim_space(text).endswith("}")
+    text = trim_space(_text(c))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(text.startswith("{") & (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "end"), F.lit(False))
 
 
 def decode_json(
@@ -73,22 +66,29 @@ def decode_json(
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
     text = _text(value)
-    fields = df.select(F.from_json(F.lit(None).cast("string"), schema).alias("m")).schema["m"].dataType.fieldNames()
+    fields = df.select(F.from_json(F.lit(None).cast("string"), schema).alias("m")).schema["m"].dataType.fields
+    # Texts and times are read as variants, which know whether the message has a string there.
+    spoken = [f.name for f in fields if f.dataType.typeName() in ("string", "timestamp")]
+    wire = ", ".join(f"`{f.name}` {'variant' if f.name in spoken else f.dataType.simpleString()}" for f in fields)
+    options = dict(STRICT_JSON, columnNameOfCorruptRecord=_BAD_RECORD)
+    parsed = df.select(*keep, text.alias("_text"), is_json_object(text).alias("_ok"), F.from_json(text, f"{wire}, {_BAD_RECORD} string", options).alias("_msg"))
+    if on_error == "drop":
+        parsed = parsed.where("_ok")
+    out, wrong = [], F.col("_msg")[_BAD_RECORD].isNotNull()
+    for f in fields:
+        found = column = F.col("_msg")[f.name]
+        if f.name in spoken:
+            kind = F.schema_of_variant(found)
+            column = F.when(kind == "STRING", found.cast("string"))
+            if f.dataType.typeName() == "timestamp":
+                column = F.when(column.rlike(ISO_TIME), column.try_cast("timestamp"))
+            wrong = wrong | F.coalesce((kind != "VOID") & column.isNull(), F.lit(False))
+        out.append(F.when(F.col("_ok"), column).alias(f.name))
     if on_error == "fail":
-        # The corrupt-record column is set when the text is not an object or a
-        # field has the wrong type; either fails the query.
-        parsed = F.from_json(text, f"{schema}, {_PROBE_ERROR} string", dict(STRICT_JSON, columnNameOfCorruptRecord=_PROBE_ERROR))
-        clean = parsed.isNotNull() & parsed[_PROBE_ERROR].isNull()
-        message = F.when(parsed.isNotNull(), F.struct(*[parsed[f].alias(f) for f in fields]))
-        error = F.concat(F.lit("message is not a JSON object of the declared schema: "), F.coalesce(text, F.lit("null")))
-        decoded = df.select(*keep, F.when(clean & _ends_object(text), message).otherwise(F.raise_error(error)).alias("_msg"))
-    else:
-        # The object probe parses into a single string field, which is cheap;
-        # measured, filtering on it first costs about as much as one decode.
-        source = df.where(is_json_object(text)) if on_error == "drop" else df
-        parsed = F.from_json(text, schema, STRICT_JSON)
-        decoded = source.select(*keep, (parsed if on_error == "drop" else F.when(_ends_object(text), parsed)).alias("_msg"))
-    return decoded.select(*keep, *[F.col("_msg")[f].alias(f) for f in fields])
+        error = F.concat(F.lit("message is not a JSON object of the declared schema: "), F.coalesce("_text", F.lit("null")))
+        checked = F.when(F.col("_ok") & ~wrong, F.struct(*out)).otherwise(F.raise_error(error))
+        return parsed.select(*keep, checked.alias("_msg")).select(*keep, "_msg.*")
+    return parsed.select(*keep, *out)
 
 
 def encode_json(df: DataFrame, columns: list[str] | None = None, alias: str = "value") -> DataFrame:

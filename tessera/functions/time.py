@@ -15,22 +15,22 @@ def _col(c: str | Column) -> Column:
 
 
 def epoch_year(seconds: str | Column) -> Column:
-    """UTC calendar year of an epoch-seconds value, as bigint.
+    """UTC calendar year of an epoch-seconds value, as bigint; null if no date can hold it.
 
     Computed from the day number, so it is the same whatever the session zone.
     """
-    days = F.floor(_col(seconds) / SECONDS_PER_DAY).cast("int")
+    days = F.floor(_col(seconds) / SECONDS_PER_DAY).try_cast("int")
     return F.year(F.date_from_unix_date(days)).cast("bigint")
 
 
 def millis_to_timestamp(millis: str | Column) -> Column:
-    """Epoch milliseconds to a timestamp instant."""
-    return F.timestamp_millis(_col(millis).cast("bigint"))
+    """Epoch milliseconds to a timestamp instant; null if out of range."""
+    return F.timestamp_micros(F.try_multiply(_col(millis).try_cast("bigint"), F.lit(1000).cast("bigint")))
 
 
 def seconds_to_timestamp(seconds: str | Column) -> Column:
-    """Fractional epoch seconds to a timestamp instant, to the microsecond."""
-    return F.timestamp_micros(F.round(_col(seconds).cast("double") * 1_000_000).cast("bigint"))
+    """Fractional epoch seconds to a timestamp instant, to the microsecond; null if out of range."""
+    return F.timestamp_micros(F.round(_col(seconds).cast("double") * 1_000_000).try_cast("bigint"))
 
 
 def stamp_iso(ts: str | Column) -> Column:

@@ -32,7 +32,7 @@ DEVICE_TOPIC = "my-source-topic"
 
 def _lines(spark: SparkSession, readings_csv: str) -> DataFrame:
     use_utc(spark)
-    lines = read_csv(spark, readings_csv)
+    lines = read_csv(spark, readings_csv, multi_line=True)
     return lines.withColumn("line_no", parse_long("line_no"))
 
 

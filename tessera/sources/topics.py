@@ -21,10 +21,6 @@ from tessera.schemas import TOPIC_RECORD
 from tessera.streaming.sinks import launch
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-# Default bound of a Kafka micro-batch. A first start on a long backlog would
-# otherwise read it all in one batch, and per-key state work (the running
-# count sorts one key's rows of a batch in one task) would grow with it.
-DEFAULT_MAX_OFFSETS_PER_TRIGGER = 2_000_000
 KAFKA_PACKAGE_HINT = (
     "Kafka topics need the spark-sql-kafka-0-10 package for this Spark and Scala version "
     "on the classpath (for example via spark.jars.packages)"
@@ -79,14 +75,13 @@ def read_topic_stream(
     ``starting`` is ``earliest`` or ``latest``; it applies to the first start only,
     later starts resume from the checkpoint. ``max_per_trigger`` bounds a
     micro-batch (offsets for Kafka, files for a file topic), which bounds the
-    state work per key in each batch; Kafka reads default to
-    ``DEFAULT_MAX_OFFSETS_PER_TRIGGER``. A file topic is unbounded by default:
-    its order holds across appends, not across the files of one append. For a
-    file topic, ``latest`` is handled by :func:`skip_existing`.
+    state work per key in each batch; by default a batch takes all there is. For
+    a file topic, ``latest`` is handled by :func:`skip_existing`.
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic, group_id)).option("startingOffsets", starting)
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or DEFAULT_MAX_OFFSETS_PER_TRIGGER))
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return _kafka(reader.load)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_per_trigger:
@@ -108,7 +103,7 @@ def skip_existing(spark: SparkSession, stream: DataFrame, topic: Topic, marker_p
     The end offset and latest append time of each partition at the first start are stored at
     ``marker_path`` (keep it beside the query's checkpoint) and reused on every
     restart, so a restart resumes rather than skipping again. The marker holds
-    one row per partition and is broadcast into the stream.
+    one row per partition.
     """
     try:
         marker = spark.read.parquet(marker_path)
@@ -121,7 +116,7 @@ def skip_existing(spark: SparkSession, stream: DataFrame, topic: Topic, marker_p
             existing = spark.createDataFrame([], "partition int, __start_offset bigint, __start_time timestamp")
         existing.write.mode("errorifexists").parquet(marker_path)
         marker = spark.read.parquet(marker_path)
-    joined = stream.join(F.broadcast(marker), "partition", "left")
+    joined = stream.join(marker, "partition", "left")
     # Records written by a stream sink carry no offset; their append time decides.
     later = F.when(F.col("offset").isNotNull() & F.col("__start_offset").isNotNull(), F.col("offset") > F.col("__start_offset")).otherwise(
         F.col("__start_time").isNull() | (F.col("timestamp") > F.col("__start_time"))
@@ -161,8 +156,7 @@ def publish(
 
     To Kafka the broker assigns partition, offset and append time. A file topic
     takes them from the given columns, or else uses the Spark partition, the
-    position within it and the write time; give explicit columns when the
-    topic already holds records, so that offsets stay unique.
+    offsets after those that it already holds, and the write time.
     """
     v = F.col(value) if isinstance(value, str) else value
     if topic.is_kafka:
@@ -171,7 +165,20 @@ def publish(
         ).options(**topic.options)
         _kafka(writer.save)
         return
-    _record_columns(df, topic, v, partition, offset, timestamp).write.mode("append").parquet(topic.path)
+    records = _record_columns(df, topic, v, partition, offset, timestamp)
+    if offset is None:
+        records = _continue_offsets(records, topic)
+    records.write.mode("append").parquet(topic.path)
+
+
+def _continue_offsets(records: DataFrame, topic: Topic) -> DataFrame:
+    """Shift each partition's new offsets behind those that a file topic already holds."""
+    try:
+        ends = read_topic_table(records.sparkSession, topic).groupBy("partition").agg((F.max("offset") + 1).alias("__next"))
+    except AnalysisException:  # the topic has no records yet
+        return records
+    moved = F.col("offset") + F.coalesce("__next", F.lit(0))
+    return records.join(ends, "partition", "left").withColumn("offset", moved).select(*RECORD_COLUMNS)
 
 
 def publish_stream(

@@ -67,7 +67,7 @@ def start(sdf: DataFrame, sink: Sink, checkpoint: str, trigger: dict[str, object
     """
     writer = sdf.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink.kind == "console":
-        writer = writer.format("console").option("truncate", "false").option("numRows", "1000")
+        writer = writer.format("console").option("truncate", "false").option("numRows", str(2**31 - 1))
     elif sink.kind == "parquet":
         if not sink.path:
             raise ValueError("a parquet sink needs a path")

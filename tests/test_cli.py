@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 from tessera.__main__ import main
 from tessera.plans import movies, telemetry

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 

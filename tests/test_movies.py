@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 from tessera.plans import movies as M
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Window
@@ -62,7 +62,7 @@ def test_readings_publish_round_trip(spark, odd):
     lines = spark.read.parquet(f"{odd}/readings.parquet").toPandas()
     assert len(out) == len(lines)
     by_line = {int(r.line_no): json.loads(r.value) for r in out.itertuples()}
-    for rec in lines.head(500).to_dict("records"):
+    for rec in lines.to_dict("records"):
         msg = by_line[rec["line_no"]]
         assert list(msg) == list(lines.columns)
         assert {k: (None if v != v else v) for k, v in rec.items()} == msg
