@@ -13,8 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sixteen or more characters of keys, tokens, hashes and paths, at least one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-=.])(?=[A-Za-z+/_\-=.]*[0-9])[A-Za-z0-9+/_\-=.]{16,}"
+#: Sixteen or more characters of keys, tokens, hashes and paths, at least one of them a digit, and base64's padding.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-.])(?=[A-Za-z+/_\-.]*[0-9])[A-Za-z0-9+/_\-.]{16,}={0,2}"
 #: Words that names, placeholders and paths are made of.
 DICTIONARY = (
     "access account admin api app auth build cache change changeme class client code com commit config content copy count data "
