@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.linear import features, fit, sample, sigmoid, trigrams
+from tessera.llm.linear import features, fit, matrix, sample, sigmoid, trigrams
 
 #: ISO 639-1 codes by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -80,7 +80,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     if not rows.num_rows:
         return LanguageModel({}, np.empty((0, 0)), {})
     languages = np.array(rows.column("lang").to_pylist())
-    x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    x = matrix(rows.column("x"))
+    del rows
     of = {code: name for name, codes in FAMILIES.items() for code in codes.split()}
     families: dict[str, list[str]] = {}
     for language in sorted(set(languages)):
@@ -90,7 +91,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     for members in families.values():
         for a, b in combinations(members, 2):
             both = np.isin(languages, [a, b])
-            pairs[a, b] = fit(x[both], np.where(languages[both] == a, 1, -1), hinge=True)
+            pairs[a, b] = fit(x, np.where(languages == a, 1, -1), hinge=True, rows=both)
     return LanguageModel(families, family_weights, pairs)
 
 

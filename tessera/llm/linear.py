@@ -32,16 +32,23 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def features(text: Column, prepare: Callable[[bytes], bytes] = bytes) -> Column:
-    """The texts' trigram vectors as arrays of float."""
+    """The texts' trigram vectors in half precision, packed for :func:`matrix`."""
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def of(column: pa.Array) -> pa.Array:
-        rows = [trigrams(prepare(t)) for t in texts(column)]
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BUCKETS, np.concatenate(rows or [np.empty(0, np.float32)]))
+        return pa.array([trigrams(prepare(t)).astype("<f2").tobytes() for t in texts(column)], pa.binary())
 
     return of(text)
 
 
+def matrix(packed: pa.ChunkedArray) -> np.ndarray:
+    """The vectors that :func:`features` has packed, one in each row, with a last column of ones for the bias."""
+    x = np.ones((len(packed), BUCKETS + 1), np.float32)
+    for i, row in enumerate(packed):
+        x[i, :-1] = np.frombuffer(row.as_buffer(), "<f2")
+    return x
+
+
 def sample(rows: DataFrame, key: Column, label: str, most: int, seed: int = 7) -> DataFrame:
     """About ``most`` rows of each value of ``label`` (all if it has fewer), chosen by a hash of ``key``."""
     counts = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}
@@ -51,16 +58,16 @@ def sample(rows: DataFrame, key: Column, label: str, most: int, seed: int = 7) -
     return rows.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 20)) < share * (1 << 20))
 
 
-def fit(x: np.ndarray, target: np.ndarray, hinge: bool, decay: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights of a linear scorer, the bias last, by accelerated gradient descent.
+def fit(x: np.ndarray, target: np.ndarray, hinge: bool, rows: np.ndarray | float = 1.0, decay: float = 1e-4, steps: int = 400) -> np.ndarray:
+    """Weights of a linear scorer over a :func:`matrix`, the bias last, by accelerated gradient descent.
 
     With ``hinge`` it is a support vector machine with squared hinge loss on targets of -1 and 1,
-    else a logistic regression on targets between 0 and 1. The classes weigh alike.
+    else a logistic regression on targets between 0 and 1. The classes weigh alike. ``rows`` can be false
+    for rows to leave out, which spares a copy of the others.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    positive = target > 0 if hinge else target
-    mass = np.array([max((1 - positive).sum(), 1e-9), max(positive.sum(), 1e-9)])
-    balance = (positive / mass[1] + (1 - positive) / mass[0]) / 2
+    positive = rows * (target > 0 if hinge else target)
+    negative = rows * (1.0 - (target > 0 if hinge else target))
+    balance = (positive / max(positive.sum(), 1e-9) + negative / max(negative.sum(), 1e-9)) / 2
     weights = last = np.zeros(x.shape[1])
     rate = 0.25 if hinge else 2.0
     for step in range(steps):

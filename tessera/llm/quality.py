@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.linear import features, fit, sample, sigmoid, trigrams
+from tessera.llm.linear import features, fit, matrix, sample, sigmoid, trigrams
 from tessera.llm.words import VISIBLE, texts
 
 GOOD, BAD, SILENT = 1, 0, -1
@@ -103,7 +103,7 @@ def score_quality(documents: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Da
     target = rows.column("label").to_numpy()
     weights = None
     if len(target) and (target >= 0.5).any() and (target < 0.5).any():
-        weights = fit(rows.column("x").combine_chunks().flatten().to_numpy().reshape(len(target), -1), target, hinge=False)
+        weights = fit(matrix(rows.column("x")), target, hinge=False)
 
     @F.arrow_udf("struct<label:double,quality:double>")
     def judge(column: pa.Array) -> pa.Array:

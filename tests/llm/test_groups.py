@@ -74,7 +74,7 @@ def test_passages_of_any_length_are_found(spark):
     benchmark = [(1, " ".join(item)), (2, "Short one"), (2, "short ONE"), (3, None), (None, "no id at all"), (4, "...")]
     docs = [
         (0, prose(4, 49) + " before " + " ".join(item[5:15]) + " after " + prose(5, 49)),
-        (1, prose(4, 50) + " " + " ".join(item[5:14])),
+        (1, prose(4, 49) + " before " + " ".join(item[5:14])),
         (2, "a short, one! " * 3),
         (3, None),
         (4, "there is no id at all"),
