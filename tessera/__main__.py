@@ -7,8 +7,10 @@ Stream jobs run until stopped, or with ``--once`` process what has arrived and s
 from __future__ import annotations
 
 import argparse
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import movies, replays, streams, telemetry
 from tessera.session import build_session
@@ -17,8 +19,8 @@ from tessera.sources.topics import Topic
 from tessera.streaming.sinks import AVAILABLE_NOW, CONSOLE, EVERY_TWO_SECONDS, Sink
 
 
-def _topic(name: str, servers: str | None, path: str | None) -> Topic:
-    return Topic(name, servers=servers, path=None if servers else path)
+def _topic(name: str, servers: str | None, path: str | None, group: str | None = None) -> Topic:
+    return Topic(name, servers=servers, path=None if servers else path, group=group)
 
 
 def _deliver(df: DataFrame, out: str | None, rows: int) -> None:
@@ -52,20 +54,25 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--readings", required=True)
     job.add_argument("--out", help="folder for the two results (light_counts, mean_temp)")
 
-    for name, text in (("window-means", "30-second temperature means per device on a stream"),
-                       ("device-counts", "per-event running counts per device on a stream")):
+    for name, source, text in (("window-means", "source-events", "30-second temperature means per device on a stream"),
+                               ("device-counts", "my-source-topic", "per-event running counts per device on a stream"),
+                               ("device-totals", "event-consumer-topic", "the same counts without event times"),
+                               ("count-latency", "my-sink-topic", "how late each running count is")):
         job = jobs.add_parser(name, help=text)
         job.add_argument("--servers", help="Kafka bootstrap servers; without, topics are folders")
-        job.add_argument("--source", default="source-events" if name == "window-means" else "my-source-topic")
+        job.add_argument("--source", default=source)
         job.add_argument("--source-path")
+        job.add_argument("--group", help="Kafka consumer group")
+        job.add_argument("--from-start", action="store_true", help="take the stored messages too, not only new ones")
         job.add_argument("--checkpoint", required=True)
         job.add_argument("--partitions", type=int, help="state partitions of a first start")
         job.add_argument("--once", action="store_true", help="process what has arrived, then stop")
-        if name == "device-counts":
-            job.add_argument("--target", default="my-sink-topic")
+        if name != "count-latency":
+            targets = {"device-counts": "my-sink-topic", "device-totals": "event-aggregator-topic"}
+            job.add_argument("--target", default=targets.get(name), help="topic for the results")
             job.add_argument("--target-path")
-        else:
-            job.add_argument("--out", help="Parquet folder for the windows instead of the console")
+        if name in ("window-means", "count-latency"):
+            job.add_argument("--out", help="Parquet folder for the results instead of the console")
 
     job = jobs.add_parser("replay", help="publish telemetry lines as fresh events")
     job.add_argument("--readings", required=True)
@@ -73,12 +80,28 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--topic-path")
     job.add_argument("--narrow", action="store_true", help="{ts, device} events in epoch milliseconds")
     job.add_argument("-n", type=int, help="number of events (default: two passes)")
-    job.add_argument("--stream", action="store_true", help="publish continuously until stopped")
-    job.add_argument("--rows-per-second", type=int, default=100)
-    job.add_argument("--checkpoint", help="checkpoint of the continuous replay")
+    job.add_argument("--start", type=int, help="time of the first event in epoch milliseconds (default: now)")
     return parser
 
 
+def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    source = _topic(args.source, args.servers, args.source_path, args.group)
+    how = {
+        "trigger": AVAILABLE_NOW if args.once else EVERY_TWO_SECONDS,
+        "starting": "earliest" if args.from_start else "latest",
+        "partitions": args.partitions,
+    }
+    if args.job == "device-counts":
+        return streams.device_count_stream(spark, source, _topic(args.target, args.servers, args.target_path), args.checkpoint, **how)
+    if args.job == "device-totals":
+        return streams.device_total_count_stream(spark, source, _topic(args.target, args.servers, args.target_path), args.checkpoint, **how)
+    if args.job == "window-means" and args.target:
+        return streams.window_results_to_topic(spark, source, _topic(args.target, args.servers, args.target_path), args.checkpoint, **how)
+    sink = Sink("parquet", path=args.out) if args.out else CONSOLE
+    job = streams.windowed_temp_mean_stream if args.job == "window-means" else streams.device_count_latency
+    return job(spark, source, args.checkpoint, sink, **how)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
@@ -95,30 +118,17 @@ def main(argv: list[str] | None = None) -> None:
         else:
             summary.light_counts.show(2**31 - 1, truncate=False)
             summary.mean_temp.show(2**31 - 1, truncate=False)
-    elif args.job in ("window-means", "device-counts"):
-        trigger = AVAILABLE_NOW if args.once else EVERY_TWO_SECONDS
-        source = _topic(args.source, args.servers, args.source_path)
-        if args.job == "window-means":
-            sink = Sink("parquet", path=args.out) if args.out else CONSOLE
-            query = streams.windowed_temp_mean_stream(spark, source, args.checkpoint, sink, trigger, partitions=args.partitions)
-        else:
-            target = _topic(args.target, args.servers, args.target_path)
-            query = streams.device_count_stream(spark, source, target, args.checkpoint, trigger, partitions=args.partitions)
-        query.awaitTermination()
-    elif args.job == "replay" and args.stream:
-        if not args.checkpoint:
-            raise SystemExit("--stream needs --checkpoint")
-        name = replays.DEVICE_TOPIC if args.narrow else replays.TELEMETRY_TOPIC
-        topic = _topic(name, args.servers, args.topic_path)
-        replays.stream_replay(spark, args.readings, topic, args.checkpoint, args.rows_per_second, args.narrow).awaitTermination()
     elif args.job == "replay":
+        start = int(time.time() * 1000) if args.start is None else args.start
         if args.narrow:
             topic = _topic(replays.DEVICE_TOPIC, args.servers, args.topic_path)
-            events = replays.device_replay_millis(spark, args.readings, topic, n=args.n)
+            events = replays.device_replay_millis(spark, args.readings, topic, n=args.n, start_millis=start)
         else:
             topic = _topic(replays.TELEMETRY_TOPIC, args.servers, args.topic_path)
-            events = replays.telemetry_replay_iso(spark, args.readings, topic, n=args.n)
+            events = replays.telemetry_replay_iso(spark, args.readings, topic, n=args.n, start_millis=start)
         print(f"published {events.count()} events to {topic.name}")
+    else:
+        _start_stream(spark, args).awaitTermination()
 
 
 if __name__ == "__main__":

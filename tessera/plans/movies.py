@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import epoch_year
 from tessera.operators import ratings as R
 from tessera.plans.tables import MOVIES, RATINGS, load
-from tessera.session import use_utc
+from tessera.session import sql, use_utc
 from tessera.sources.files import csv_to_parquet
 from tessera.sources.object_store import TemporaryCredentials, read_csv_from_store
 
@@ -183,9 +183,9 @@ def ratings_head(spark: SparkSession, data_dir: str) -> DataFrame:
 MOST_RATED_QUERY = """
 WITH stats AS (
   SELECT movieId, avg(rating) AS avg_rating, count(rating) AS count
-  FROM {ratings} GROUP BY movieId)
+  FROM ratings GROUP BY movieId)
 SELECT m.movieId, m.title, s.avg_rating, s.count
-FROM {movies} m JOIN stats s ON m.movieId = s.movieId
+FROM movies m JOIN stats s ON m.movieId = s.movieId
 ORDER BY s.count DESC, s.avg_rating DESC NULLS LAST, m.movieId ASC
 LIMIT {n}
 """
@@ -205,7 +205,8 @@ def most_rated_movies(
     n: int = 100,
 ) -> DataFrame:
     """Whole most-rated job: read both CSV exports (object store or local), type them,
-    add each rating's UTC year, and rank movies by rating count in SQL.
+    add each rating's UTC year, and rank movies by rating count in SQL over the
+    views ``movies`` and ``ratings``, which stay registered for further statements.
 
     Text that does not parse becomes null. The result holds at most ``n`` rows.
     """
@@ -213,7 +214,7 @@ def most_rated_movies(
     movies = R.type_movies(read_csv_from_store(spark, movies_csv, credentials, multi_line=True))
     ratings_text = read_csv_from_store(spark, ratings_csv, credentials)
     ratings = R.clean_ratings(R.type_ratings(ratings_text)).withColumn("year", epoch_year("timestamp"))
-    return spark.sql(MOST_RATED_QUERY.replace("{n}", str(int(n))), movies=movies, ratings=ratings)
+    return sql(spark, MOST_RATED_QUERY.format(n=int(n)), movies=movies, ratings=ratings)
 
 
 WEIGHTED_TOP_MOVIES_SQL = WEIGHTED_RANKING_SQL + " ORDER BY weighted_mean DESC NULLS LAST, movieId ASC LIMIT 20"

@@ -20,8 +20,8 @@ from tessera.plans import streams as S
 from tessera.schemas import READING_COLUMNS
 from tessera.session import cut_lineage, scratch_dir, use_utc
 from tessera.sources.files import read_csv
-from tessera.sources.topics import Topic, publish_stream
-from tessera.streaming.replay import STEP_MILLIS, device_events, publish_events, replay, replay_stream, telemetry_events
+from tessera.sources.topics import Topic
+from tessera.streaming.replay import STEP_MILLIS, device_events, publish_events, replay, telemetry_events
 from tessera.streaming.sinks import AVAILABLE_NOW, Sink, run_to_end
 
 # Start of the telemetry replays: 2026-03-02T00:00:00 UTC in epoch milliseconds.
@@ -80,31 +80,6 @@ def device_replay_millis(
     return events.select("seq", "ts", "device")
 
 
-def stream_replay(
-    spark: SparkSession,
-    readings_csv: str,
-    topic: Topic,
-    checkpoint: str,
-    rows_per_second: int = 100,
-    narrow: bool = False,
-    trigger: dict[str, object] | None = None,
-) -> StreamingQuery:
-    """Publish telemetry lines continuously, ``rows_per_second`` events per second, each
-    stamped with the time it is produced; runs until stopped.
-
-    Full events carry every field with an ISO event time; ``narrow`` events are
-    {ts: epoch ms, device}. The checkpoint makes a restart continue the sequence.
-    """
-    replayed = replay_stream(_lines(spark, readings_csv), "line_no", rows_per_second)
-    if narrow:
-        events = device_events(replayed)
-        value = to_json_object(["ts", "device"])
-    else:
-        events = telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"])
-        value = F.col("value")
-    return publish_stream(events.select(value.alias("value")), topic, checkpoint, trigger=trigger)
-
-
 def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2,
                          partitions: int | None = None) -> DataFrame:
     """One pass of the telemetry replay through the windowed-mean stream job.
@@ -120,7 +95,7 @@ def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str |
     events = cut_lineage(telemetry_events(replayed, [c for c in READING_COLUMNS if c != "ts"]))
     _publish_and_run(
         events, topic, F.col("value"), segments,
-        lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, partitions=partitions),
+        lambda: S.windowed_temp_mean_stream(spark, topic, f"{base}/checkpoint", sink, AVAILABLE_NOW, "earliest", partitions=partitions),
     )
     return spark.read.parquet(sink.path)
 
@@ -139,10 +114,10 @@ def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str |
     events = cut_lineage(device_events(replayed).withColumn("event_millis", F.col("ts")))
     total = events.count()
     _publish_and_run(events, source, to_json_object(["ts", "device"]), segments,
-                     lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, partitions=partitions))
+                     lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, "earliest", partitions=partitions))
     clock = REPLAY_START_MILLIS + STEP_MILLIS * total
     sink = Sink("parquet", path=f"{base}/latency")
-    run_to_end(S.device_count_latency(spark, counts, f"{base}/latency-checkpoint", sink, clock, AVAILABLE_NOW, partitions=partitions))
+    run_to_end(S.device_count_latency(spark, counts, f"{base}/latency-checkpoint", sink, clock, AVAILABLE_NOW, "earliest", partitions=partitions))
     return spark.read.parquet(sink.path).select("device", "device_count", "ts", "latency")
 
 

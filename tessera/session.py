@@ -41,6 +41,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sql(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:
+    """Run a SQL statement over ``tables``, which stay registered as temporary views under their names."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -39,11 +39,15 @@ def _kafka(load):
 
 @dataclass(frozen=True)
 class Topic:
-    """A named topic on a Kafka cluster (``servers``) or in a folder (``path``)."""
+    """A named topic on a Kafka cluster (``servers``) or in a folder (``path``).
+
+    ``group`` names the Kafka consumer group of its readers.
+    """
 
     name: str
     servers: str | None = None
     path: str | None = None
+    group: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -55,10 +59,10 @@ class Topic:
         return self.servers is not None
 
 
-def _kafka_options(topic: Topic, group_id: str | None = None) -> dict[str, str]:
+def _kafka_options(topic: Topic) -> dict[str, str]:
     opts = {"kafka.bootstrap.servers": topic.servers or "", "subscribe": topic.name}
-    if group_id:
-        opts["kafka.group.id"] = group_id
+    if topic.group:
+        opts["kafka.group.id"] = topic.group
     opts.update(topic.options)
     return opts
 
@@ -68,25 +72,33 @@ def read_topic_stream(
     topic: Topic,
     starting: str = "earliest",
     max_per_trigger: int | None = None,
-    group_id: str | None = None,
+    marker_path: str | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream of records.
 
     ``starting`` is ``earliest`` or ``latest``; it applies to the first start only,
     later starts resume from the checkpoint. ``max_per_trigger`` bounds a
     micro-batch (offsets for Kafka, files for a file topic), which bounds the
-    state work per key in each batch; by default a batch takes all there is. For
-    a file topic, ``latest`` is handled by :func:`skip_existing`.
+    state work per key in each batch; by default a batch takes all there is.
+
+    A file topic read from ``latest`` needs ``marker_path`` (keep it beside the
+    query's checkpoint): the files present at the first start are listed there
+    and stay skipped on every restart.
     """
     if topic.is_kafka:
-        reader = spark.readStream.format("kafka").options(**_kafka_options(topic, group_id)).option("startingOffsets", starting)
+        reader = spark.readStream.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", starting)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return _kafka(reader.load)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(topic.path).select(*RECORD_COLUMNS)
+    if starting == "earliest":
+        return reader.parquet(topic.path).select(*RECORD_COLUMNS)
+    if not marker_path:
+        raise ValueError("reading a file topic from its latest records needs marker_path")
+    records = reader.parquet(topic.path).select(*RECORD_COLUMNS, "_metadata.file_path")
+    return records.join(_files_at_start(spark, topic, marker_path), "file_path", "left_anti").select(*RECORD_COLUMNS)
 
 
 def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -97,31 +109,15 @@ def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD).parquet(topic.path).select(*RECORD_COLUMNS)
 
 
-def skip_existing(spark: SparkSession, stream: DataFrame, topic: Topic, marker_path: str) -> DataFrame:
-    """Start a file-topic stream at the latest offsets: drop records that were present at the first start.
-
-    The end offset and latest append time of each partition at the first start are stored at
-    ``marker_path`` (keep it beside the query's checkpoint) and reused on every
-    restart, so a restart resumes rather than skipping again. The marker holds
-    one row per partition.
-    """
+def _files_at_start(spark: SparkSession, topic: Topic, marker_path: str) -> DataFrame:
+    """The files that a file topic held when ``marker_path`` was first asked for."""
     try:
-        marker = spark.read.parquet(marker_path)
-    except AnalysisException:
-        try:
-            existing = read_topic_table(spark, topic).groupBy("partition").agg(
-                F.max("offset").alias("__start_offset"), F.max("timestamp").alias("__start_time")
-            )
-        except AnalysisException:
-            existing = spark.createDataFrame([], "partition int, __start_offset bigint, __start_time timestamp")
-        existing.write.mode("errorifexists").parquet(marker_path)
-        marker = spark.read.parquet(marker_path)
-    joined = stream.join(marker, "partition", "left")
-    # Records written by a stream sink carry no offset; their append time decides.
-    later = F.when(F.col("offset").isNotNull() & F.col("__start_offset").isNotNull(), F.col("offset") > F.col("__start_offset")).otherwise(
-        F.col("__start_time").isNull() | (F.col("timestamp") > F.col("__start_time"))
-    )
-    return joined.where(later).select(*RECORD_COLUMNS)
+        return spark.read.parquet(marker_path)
+    except AnalysisException:  # the first start
+        files = spark.read.schema(TOPIC_RECORD).parquet(topic.path).select("_metadata.file_path").distinct()
+        # An attempt that was cut short may have left the folder without a complete list.
+        files.write.mode("append").parquet(marker_path)
+        return spark.read.parquet(marker_path)
 
 
 def _record_columns(

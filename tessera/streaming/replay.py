@@ -1,12 +1,9 @@
 """Table replay: stored rows re-stamped as a stream of fresh events.
 
 Event ``i`` (0 <= i < n) carries row ``i mod N`` of the table in its order and
-the event time ``start + i * step``. For a moderate number of passes each row
-emits its own events ``k, k + N, k + 2N, ...`` (``k`` its dense position), a
-narrow projection after the one numbering step with no join. For very many
-passes over a small table the events come from a distributed range of ids
-joined back on ``i mod N``. :func:`replay_stream` is the endless form: a
-``rate`` source of ticks joined to the numbered table.
+the event time ``start + i * step``. Each row emits its own events
+``k, k + N, k + 2N, ...`` (``k`` its dense position), a narrow projection after
+the one numbering step with no join.
 """
 
 from __future__ import annotations
@@ -24,9 +21,6 @@ from tessera.sources.topics import Topic, publish
 
 # Replay defaults of the telemetry producers: 10 ms between events.
 STEP_MILLIS = 10
-# Above this many passes over the table, events are generated from a distributed
-# range and joined back to their rows, so no row expands into a long list in one task.
-MAX_PASSES_PER_ROW = 1024
 
 
 def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis: int = 0, step_millis: int = STEP_MILLIS,
@@ -36,45 +30,19 @@ def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis:
     ``n`` defaults to ``passes`` passes over the table (``passes * N`` events).
     An empty table cannot be replayed.
     """
-    stats = rows.agg(F.count(F.lit(1)).alias("rows"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    total = int(stats.rows)
+    total = rows.count()
     if total == 0:
         raise ValueError("cannot replay an empty table")
     n = passes * total if n is None else int(n)
     loops = max(1, math.ceil(n / total))
-    numbered = dense_ordinal(rows, order_col, "__k", bounds=(int(stats.lo), int(stats.hi)))
-    if loops <= MAX_PASSES_PER_ROW:
-        events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
-        seq = F.col("__k") + F.col("__loop") * F.lit(total)
-        events = events.withColumn("seq", seq.cast("bigint")).where(F.col("seq") < n).drop("__loop")
-    else:
-        ids = rows.sparkSession.range(0, n).select(F.col("id").alias("seq"), F.pmod(F.col("id"), F.lit(total)).alias("__k"))
-        events = ids.join(numbered, "__k", "inner")
+    numbered = dense_ordinal(rows, order_col, "__k")
+    events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
+    seq = F.col("__k") + F.col("__loop") * F.lit(total)
+    events = events.withColumn("seq", seq.cast("bigint")).where(F.col("seq") < n).drop("__loop")
     events = events.withColumn("event_millis", (F.lit(int(start_millis)) + F.lit(int(step_millis)) * F.col("seq")).cast("bigint"))
     return events.drop("__k")
 
 
-def replay_stream(rows: DataFrame, order_col: str, rows_per_second: int = 100) -> DataFrame:
-    """Endless replay as a stream: one event per tick of a ``rate`` source, event ``i``
-    carrying row ``i mod N`` and stamped with the tick's time (``event_millis``).
-
-    The numbered table is the static side of a stream-static join on ``i mod N``;
-    the planner broadcasts it when its size allows and shuffles it otherwise.
-    """
-    stats = rows.agg(F.count(F.lit(1)).alias("rows"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    total = int(stats.rows)
-    if total == 0:
-        raise ValueError("cannot replay an empty table")
-    numbered = dense_ordinal(rows, order_col, "__k", bounds=(int(stats.lo), int(stats.hi)))
-    ticks = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", str(int(rows_per_second))).load()
-    events = ticks.select(
-        F.col("value").alias("seq"),
-        F.pmod(F.col("value"), F.lit(total)).alias("__k"),
-        F.unix_millis(F.col("timestamp")).alias("event_millis"),
-    )
-    return events.join(numbered, "__k", "inner").drop("__k")
-
-
 def telemetry_events(replayed: DataFrame, fields: list[str]) -> DataFrame:
     """Full telemetry events: ``seq`` and a JSON object of ``ts`` (ISO text) and the fields,
     every value a string, a null field written as the empty string."""

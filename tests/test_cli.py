@@ -37,6 +37,6 @@ def test_window_means_once_from_the_command_line(spark):
             for i, (s, d, t) in enumerate([(0, "a", "10"), (20, "a", "20"), (75, "b", "5")])]
     df = spark.createDataFrame(rows, "offset long, t double, value string").coalesce(1)
     publish(df, Topic("source-events", path=f"{base}/topic"), partition=F.lit(0), offset=F.col("offset"), timestamp=F.timestamp_seconds("t"))
-    main(["window-means", "--source-path", f"{base}/topic", "--checkpoint", f"{base}/ck", "--once", "--out", f"{base}/out", "--partitions", "2"])
+    main(["window-means", "--source-path", f"{base}/topic", "--checkpoint", f"{base}/ck", "--once", "--from-start", "--out", f"{base}/out", "--partitions", "2"])
     got = [(r.device, r.avg_temp) for r in spark.read.parquet(f"{base}/out").collect()]
     assert got == [("a", 15.0)]

@@ -49,6 +49,7 @@ def test_object_store_credentials_stay_out_of_plans(spark, odd):
     creds = TemporaryCredentials("AKIAFAKEFORTEST", "fake-secret-for-test", "fake-token-for-test")
     assert "fake" not in repr(creds)
     opts = s3a_options(creds)
+    assert opts["fs.s3a.impl.disable.cache"] == "true"
     assert opts["fs.s3a.aws.credentials.provider"].endswith("TemporaryAWSCredentialsProvider")
     path = f"{scratch_dir(spark, 'store-test')}/movies"
     write_csv(spark.read.parquet(os.path.join(odd, "movies.parquet")), path)

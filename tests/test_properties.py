@@ -1,5 +1,5 @@
 """Properties over generated inputs: round trips, bounds of the weighted mean, and the
-bucketed running count against the plain window function."""
+running count against the plain window function."""
 
 from __future__ import annotations
 
@@ -59,11 +59,10 @@ def test_weighted_mean_between_mean_and_prior(spark, ratings, m):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "b", "c", None]), st.integers(0, 50)), min_size=1, max_size=80),
-       st.integers(1, 20))
-def test_running_count_matches_window(spark, rows, width):
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "b", "c", None]), st.integers(0, 50)), min_size=1, max_size=80))
+def test_running_count_matches_window(spark, rows):
     df = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(rows)], "k string, t long, o long")
-    got = running_count(df, "k", ["t", "o"], F.floor(F.col("t") / width), "n")
+    got = running_count(df, "k", ["t", "o"], "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "o")))
     assert sorted((r.o, r.n) for r in got.collect()) == sorted((r.o, r.n) for r in want.collect())
 
@@ -84,13 +83,13 @@ def test_stream_count_equals_backfill_for_any_batch_split(spark, events, cuts):
     for lo, hi in zip(bounds, bounds[1:]):
         part = spark.createDataFrame(rows[lo:hi], "offset long, t long, value string").coalesce(1)
         publish(part, source, partition=F.lit(0), offset=F.col("offset"), timestamp=F.timestamp_seconds("t"))
-    run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW, max_per_trigger=1, partitions=2))
+    run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW, "earliest", max_per_trigger=1, partitions=2))
     values = read_topic_table(spark, target).select(F.col("value").cast("string").alias("value"))
     got = sorted((r.ts, r.device_count) for r in decode_json(values, "ts bigint, device string, device_count bigint", on_error="fail").collect())
     records = spark.createDataFrame(rows, "offset long, t long, value string").select(
         F.col("offset"), F.lit(0).alias("partition"), F.timestamp_seconds("t").alias("timestamp"), "value")
     decoded = decode_json(records, "ts bigint, device string", keep=("timestamp", "partition", "offset"), on_error="drop")
-    want = sorted((r.ts, r.n) for r in running_count(decoded, "device", ["timestamp", "partition", "offset"], F.lit(0), "n").collect())
+    want = sorted((r.ts, r.n) for r in running_count(decoded, "device", ["timestamp", "partition", "offset"], "n").collect())
     assert got == want
 
 

@@ -47,7 +47,7 @@ def test_window_emission_and_late_rows(spark):
         append(spark, topic, [(s, telemetry(s, d, t)) for s, d, t in batch], offset)
         offset += len(batch)
     sink = Sink("parquet", path=f"{base}/out")
-    run_to_end(streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck", sink, AVAILABLE_NOW, max_per_trigger=1))
+    run_to_end(streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck", sink, AVAILABLE_NOW, "earliest", max_per_trigger=1))
     got = sorted((int(r.window_start.timestamp() - BASE.timestamp()), r.device, r.avg_temp) for r in spark.read.parquet(sink.path).collect())
     assert got == [(0, "a", 30.0), (0, "b", 5.0), (30, "a", 30.0)]
 
@@ -66,9 +66,9 @@ def test_running_count_restart(spark):
         rows = [(seq, seq, msg(seq, d)) for seq, d in first]
         df = spark.createDataFrame(rows, "offset long, t long, value string").coalesce(1)
         publish(df, source, partition=F.lit(0), offset=F.col("offset"), timestamp=F.timestamp_seconds("t"))
-        run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW))
+        run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW, "earliest"))
         append(spark, source, [(5, msg(5, "b")), (6, msg(6, "a")), (7, "not json"), (8, msg(8, None))], 5)
-        run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW))
+        run_to_end(streams.device_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW, "earliest"))
         values = read_topic_table(spark, target).select(F.col("value").cast("string").alias("value"))
         got = sorted((r.ts, r.device, r.device_count) for r in decode_json(values, "ts bigint, device string, device_count bigint").collect())
         assert got == [(0, "a", 1), (1, "b", 1), (2, "a", 2), (3, "a", 3), (4, None, 1), (5, "b", 2), (6, "a", 4), (8, None, 2)]
@@ -105,11 +105,22 @@ def test_stream_from_latest_skips_existing(spark):
     assert sorted(r.device for r in spark.read.parquet(sink.path).collect()) == ["new", "newer"]
 
 
-def test_replay_many_passes_uses_distributed_ids(spark):
-    from tessera.streaming import replay as replay_module
+def test_second_publish_with_defaults_is_new_to_a_stream_from_latest(spark):
+    base = scratch_dir(spark, "latest-again")
+    topic, sink = Topic("source-events", path=f"{base}/topic"), Sink("parquet", path=f"{base}/out")
 
+    def publish_and_run(device, n):
+        publish(spark.createDataFrame([(telemetry(i, device, "1"),) for i in range(n)], "value string"), topic)
+        run_to_end(streams.telemetry_stream_from_latest(spark, topic, f"{base}/ck", sink, AVAILABLE_NOW))
+
+    for device, n in (("old", 12), ("new", 12), ("newer", 3)):
+        publish_and_run(device, n)
+    assert sorted(r.device for r in spark.read.parquet(sink.path).collect()) == ["new"] * 12 + ["newer"] * 3
+
+
+def test_replay_many_passes(spark):
     lines = spark.createDataFrame([(1, "a"), (2, "b")], "line_no long, device string")
-    many = replay_module.MAX_PASSES_PER_ROW * 2 + 3
+    many = 2051
     events = device_events(replay(lines, "line_no", n=many, start_millis=0, step_millis=1))
     rows = events.orderBy("seq").collect()
     assert len(rows) == many
@@ -127,63 +138,19 @@ def test_state_partitions_apply_to_the_query_not_the_session(spark):
     topic = Topic("source-events", path=f"{base}/topic")
     append(spark, topic, [(0, telemetry(0, "a", "1")), (40, telemetry(40, "a", "2")), (90, telemetry(90, "b", "3"))], 0)
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    query = streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck", Sink("parquet", path=f"{base}/out"), AVAILABLE_NOW, partitions=3)
+    query = streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck", Sink("parquet", path=f"{base}/out"), AVAILABLE_NOW, "earliest", partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     run_to_end(query)
     assert [op["numShufflePartitions"] for op in query.lastProgress["stateOperators"]] == [3]
 
 
-def test_stream_replay_loops_over_the_table(spark):
-    import time
-
-    from tessera.streaming.replay import replay_stream
-
-    lines = spark.createDataFrame([(10, "a"), (20, "b"), (30, "c")], "line_no long, device string")
-    events = device_events(replay_stream(lines, "line_no", rows_per_second=50))
-    base = scratch_dir(spark, "replay-stream")
-    query = events.writeStream.format("parquet").option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck").start()
-    try:
-        deadline = time.time() + 60
-        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 3):
-            time.sleep(1)
-    finally:
-        query.stop()
-    rows = spark.read.parquet(f"{base}/out").collect()
-    assert len(rows) >= 3
-    assert all(r.device == "abc"[r.seq % 3] for r in rows)
-    assert len({r.seq for r in rows}) == len(rows)
-
-
-def test_continuous_replay_job_publishes_narrow_events(spark):
-    import time
-
-    from tessera.plans.replays import stream_replay
-    from tessera.sources.files import write_csv
-
-    base = scratch_dir(spark, "replay-job")
-    lines = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "line_no long, device string")
-    write_csv(lines, f"{base}/csv")
-    topic = Topic("my-source-topic", path=f"{base}/topic")
-    query = stream_replay(spark, f"{base}/csv", topic, f"{base}/ck", rows_per_second=20, narrow=True)
-    try:
-        deadline = time.time() + 60
-        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 2):
-            time.sleep(1)
-    finally:
-        query.stop()
-    values = read_topic_table(spark, topic).select(F.col("value").cast("string").alias("value"))
-    events = decode_json(values, "ts bigint, device string", on_error="fail").collect()
-    assert events and {e.device for e in events} <= {"a", "", "c"}
-    assert all(e.ts is not None for e in events)
-
-
 def test_window_job_defaults_run_on_a_two_second_trigger_to_the_console(spark):
     import time
 
     base = scratch_dir(spark, "console")
     topic = Topic("source-events", path=f"{base}/topic")
     append(spark, topic, [(0, telemetry(0, "a", "1")), (95, telemetry(95, "a", "2"))], 0)
-    query = streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck")
+    query = streams.windowed_temp_mean_stream(spark, topic, f"{base}/ck", starting="earliest")
     try:
         deadline = time.time() + 60
         while time.time() < deadline and (query.lastProgress is None or query.lastProgress["numInputRows"] == 0):

@@ -69,10 +69,10 @@ def test_readings_publish_round_trip(spark, odd):
 
 
 def test_running_count_equals_window(spark):
-    # A hot key spread over many buckets, a null key, and ties broken by the second column.
+    # A hot key spread over several ranges, a null key, and ties broken by the second column.
     rows = [("hot" if i % 3 else ("b" if i % 2 else None), i // 7, i) for i in range(600)]
     df = spark.createDataFrame(rows, "k string, t long, o long")
-    got = running_count(df, "k", ["t", "o"], F.floor(F.col("t") / 5), "n")
+    got = running_count(df, "k", ["t", "o"], "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "o")))
     def key(r):
         return (r.k is None, r.k or "", r.t, r.o, r.n)
@@ -82,22 +82,24 @@ def test_running_count_equals_window(spark):
 
 def test_dense_ordinal(spark):
     df = spark.createDataFrame([(v,) for v in [5, 100, 7, 3, 1000000, 42]], "v long")
-    got = sorted((r.v, r.ordinal) for r in dense_ordinal(df, "v", target_buckets=3).collect())
+    got = sorted((r.v, r.ordinal) for r in dense_ordinal(df, "v").collect())
     assert got == [(3, 0), (5, 1), (7, 2), (42, 3), (100, 4), (1000000, 5)]
 
 
-def test_dense_ordinal_with_bunched_values_falls_back_to_sampled_ranges(spark):
-    # Nearly all values sit in the first of two equal ranges; the bound of 50 rows forces re-cutting.
-    values = list(range(300)) + [10**15]
-    df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = sorted((r.v, r.ordinal) for r in dense_ordinal(df, "v", target_buckets=2, max_bucket_rows=50).collect())
-    assert got == [(v, i) for i, v in enumerate(values)]
-
-
-def test_running_count_moves_to_finer_buckets_when_one_is_too_full(spark):
-    # One burst: 200 rows of the hot key in the first coarse bucket; a bound of 30 rows forces the fine bucket.
-    rows = [("hot", i // 10, i) for i in range(200)] + [("cold", 500 + i, 200 + i) for i in range(5)]
-    df = spark.createDataFrame(rows, "k string, t long, o long")
-    got = running_count(df, "k", ["t", "o"], [F.floor(F.col("t") / 1000), F.col("t")], "n", max_bucket_rows=30)
-    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "o")))
-    assert sorted((r.o, r.n) for r in got.collect()) == sorted((r.o, r.n) for r in want.collect())
+def test_burst_of_one_key_is_spread_over_ranges(spark):
+    # Nine tenths of the rows belong to one key, at one moment.
+    df = spark.range(0, 20000, numPartitions=4).select(
+        F.when(F.col("id") % 10 > 0, "hot").alias("k"), F.lit(5).alias("t"), F.col("id").alias("o"))
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        got = running_count(df, "k", ["t", "o"], "n")
+        ranges = [p for p in got.inputFiles() if "/ranges-" in p]
+        assert len(set(ranges)) == 8
+        want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "o")).cast("bigint"))
+        assert got.exceptAll(want).count() == 0 and got.count() == 20000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
