@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.text import parse_decimal, trim_space
+
 SECONDS_PER_DAY = 86400
+# Timestamps count microseconds in 64 bits.
+MAX_SECONDS = (1 << 63) // 1_000_000
 # ISO-8601 local time with microseconds and no zone, as the telemetry producer writes it.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -33,6 +37,12 @@ def seconds_to_timestamp(seconds: str | Column) -> Column:
     return F.timestamp_micros(F.round(_col(seconds).cast("double") * 1_000_000).try_cast("bigint"))
 
 
+def text_to_timestamp(seconds: str | Column) -> Column:
+    """Epoch seconds written as a decimal number to a timestamp, cut to the microsecond; null if no date can hold it."""
+    exact = trim_space(seconds).try_cast("decimal(38,18)")
+    return F.when(parse_decimal(seconds).isNotNull() & (F.abs(exact) < MAX_SECONDS), exact.cast("timestamp"))
+
+
 def stamp_iso(ts: str | Column) -> Column:
     """Timestamp as ISO-8601 text with microseconds and no zone, written in UTC."""
     return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")), ISO_MICROS)

@@ -8,11 +8,12 @@ the skew before any join. The catalog is joined to one row per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import nan_to_null, parse_decimal, parse_long, strict
 from tessera.functions.time import epoch_year
+from tessera.session import cut_lineage
 
 # Prior weight of the Bayesian weighted mean: the number of "virtual" votes
 # at the global mean added to every movie.
@@ -190,3 +191,45 @@ def ratings_per_year(movies: DataFrame, ratings: DataFrame, after: int | None =
 def head(df: DataFrame, n: int, order_by: list[Column | str]) -> DataFrame:
     """The first ``n`` rows under an explicit order (a top-k, never a full sort)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def genre_year_trends(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Number, mean and share of ratings per genre and year. A rating counts fully in each genre of its movie.
+
+    A movie without genres is in the genre null. Ratings are added up per movie before genres multiply them.
+    """
+    dated = clean_ratings(ratings).withColumn("year", epoch_year("timestamp")).where("rating IS NOT NULL AND year IS NOT NULL")
+    per_movie = dated.groupBy("movieId", "year").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    known = per_movie.join(movies.select("movieId", "genres"), "movieId")
+    names = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda name: name != ""))
+    genres = known.select("year", "n", "total", F.explode_outer(names).alias("genre")).groupBy("genre", "year")
+    found = genres.agg(F.sum("n").alias("count"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
+    years = known.groupBy("year").agg(F.sum("n").alias("of_year"))
+    return found.join(years, "year").select("genre", "year", "count", "avg_rating", (F.col("count") / F.col("of_year")).alias("share"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest finite rating of each movie, the highest among equal times: userId, movieId, rating, timestamp."""
+    finite = ratings.where(F.abs("rating") < float("inf"))
+    latest = finite.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("latest"))
+    return latest.select("userId", "movieId", "latest.rating", "latest.timestamp")
+
+
+def similar_movies(movies: DataFrame, ratings: DataFrame, n: int = 10, liked: float = 4.0, least_common: int = 5) -> DataFrame:
+    """For every catalog movie, the ``n`` that most of the same users like, by the share of users who like both.
+
+    Movies with fewer than ``least_common`` users can't reach that number with any other, so they are left out
+    before users' movies are paired.
+    """
+    likes = current_ratings(ratings).where(F.col("rating") >= liked).join(movies.select("movieId"), "movieId", "left_semi")
+    fans = likes.groupBy("movieId").agg(F.count("userId").alias("fans")).where(F.col("fans") >= least_common)
+    likes = cut_lineage(likes.select("userId", "movieId").join(fans, "movieId"))
+    one, other = (likes.select("userId", F.col("movieId").alias(f"{side}_id"), F.col("fans").alias(f"{side}_fans")) for side in "ab")
+    both = one.join(other, "userId").where(F.col("a_id") < F.col("b_id")).groupBy("a_id", "b_id", "a_fans", "b_fans")
+    pairs = both.agg(F.count("userId").alias("common")).where(F.col("common") >= least_common)
+    share = F.col("common") / (F.col("a_fans") + F.col("b_fans") - F.col("common"))
+    directions = F.array(*[F.struct(F.col(x).alias("movieId"), F.col(y).alias("similar_id")) for x, y in (("a_id", "b_id"), ("b_id", "a_id"))])
+    ranked = Window.partitionBy("movieId").orderBy(F.desc("similarity"), F.desc("common"), "similar_id")
+    placed = pairs.select("common", share.alias("similarity"), F.inline(directions)).withColumn("place", F.row_number().over(ranked).cast("bigint"))
+    titles = movies.select(F.col("movieId").alias("similar_id"), F.col("title").alias("similar_title"))
+    return placed.where(F.col("place") <= n).join(titles, "similar_id").select("movieId", "place", "similar_id", "similar_title", "common", "similarity")

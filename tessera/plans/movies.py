@@ -241,3 +241,65 @@ def weighted_top_movies(
     movies = csv_to_parquet(spark, movies_csv, f"{base}/movies", mode=mode, multi_line=True)
     ratings = csv_to_parquet(spark, ratings_csv, f"{base}/ratings", mode=mode)
     return R.top_weighted(R.weighted_ranking(movies, ratings, m), n)
+
+
+GENRE_YEAR_TRENDS_SQL = f"""
+WITH known AS (SELECT * FROM ({ENRICHED_RATINGS_SQL}) WHERE rating IS NOT NULL AND year IS NOT NULL),
+names AS (SELECT movieId, list_filter(string_split(genres, '|'), lambda x: x <> '') AS names FROM movies),
+named AS (SELECT DISTINCT movieId, unnest(CASE WHEN len(names) > 0 THEN names ELSE [NULL] END) AS genre FROM names),
+years AS (SELECT year, count(*) AS of_year FROM known GROUP BY year)
+SELECT genre, year, count(*) AS count, avg(rating) AS avg_rating, count(*) / any_value(of_year) AS share
+FROM known JOIN named USING (movieId) JOIN years USING (year) GROUP BY genre, year
+"""
+
+
+def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, mean and share of the ratings of each genre in each UTC calendar year."""
+    return R.genre_year_trends(*_inputs(spark, data_dir))
+
+
+SIMILAR_MOVIES_SQL = """
+WITH latest AS (
+  SELECT userId, movieId, rating, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS n
+  FROM ratings WHERE isfinite(rating)),
+likes AS (
+  SELECT userId, movieId, count(*) OVER (PARTITION BY movieId) AS fans
+  FROM latest WHERE n = 1 AND rating >= 4 AND movieId IN (SELECT movieId FROM movies)),
+pairs AS (
+  SELECT a.movieId, b.movieId AS similar_id, count(*) AS common, count(*) / (any_value(a.fans) + any_value(b.fans) - count(*)) AS similarity
+  FROM likes a JOIN likes b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY 1, 2 HAVING count(*) >= 5),
+placed AS (SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, common DESC, similar_id) AS place FROM pairs)
+SELECT p.movieId, place, similar_id, title AS similar_title, common, similarity
+FROM placed p JOIN movies m ON m.movieId = similar_id WHERE place <= 10
+"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every catalog movie, the ten movies most liked by the users who like it."""
+    return R.similar_movies(*_inputs(spark, data_dir))
+
+
+#: The ten most rated movies of each year, over the views of :func:`query_ratings`.
+YEARLY_CHARTS = """
+WITH counted AS (
+  SELECT year, movieId, title, avg(rating) AS avg_rating, count(rating) AS count
+  FROM movies_ratings WHERE year IS NOT NULL GROUP BY year, movieId, title),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY count DESC, avg_rating DESC NULLS LAST, movieId) AS place FROM counted)
+SELECT year, CAST(place AS BIGINT) AS place, movieId, title, avg_rating, count FROM placed WHERE place <= 10
+"""
+YEARLY_MOVIE_CHARTS_SQL = f"WITH movies_ratings AS ({ENRICHED_RATINGS_SQL}) SELECT * FROM ({YEARLY_CHARTS})"
+
+
+def query_ratings(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run any SQL statement over the views ``movies``, ``ratings`` and ``movies_ratings``.
+
+    The last holds every rating of a catalog movie with title, genres and the UTC year it was given.
+    """
+    movies, ratings = _inputs(spark, data_dir)
+    return sql(spark, statement, movies=movies, ratings=R.clean_ratings(ratings), movies_ratings=R.enrich_ratings(R.join_ratings(movies, ratings)))
+
+
+def yearly_movie_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most rated movies of each year, asked for in SQL."""
+    return query_ratings(spark, data_dir, YEARLY_CHARTS)
