@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_year
 from tessera.operators import ratings as R
+from tessera.operators.taste import predict_latest, recommend
 from tessera.plans.tables import MOVIES, RATINGS, load
 from tessera.session import sql, use_utc
 from tessera.sources.files import csv_to_parquet
@@ -303,3 +304,13 @@ def query_ratings(spark: SparkSession, data_dir: str, statement: str) -> DataFra
 def yearly_movie_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of each year, asked for in SQL."""
     return query_ratings(spark, data_dir, YEARLY_CHARTS)
+
+
+def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating beside what the taste model predicts from all other ratings."""
+    return predict_latest(_inputs(spark, data_dir)[1])
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalog movies for every user that they have not rated and are predicted to like best."""
+    return recommend(*_inputs(spark, data_dir))
