@@ -13,8 +13,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The lines of a private key up to its end mark, or all that are left of them where the mark is missing.
+KEY_BLOCK = r"(?<=PRIVATE KEY(?: BLOCK)?-----)(?:(?:(?!-----)[\s\S]){1,20000}+(?=-----END)|(?:\s*+[A-Za-z0-9+/]{16,}+={0,2}+)++)"
 #: Sixteen or more characters of keys, tokens, hashes and paths, at least one of them a digit, and base64's padding.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-.])(?=[A-Za-z+/_\-.]*[0-9])[A-Za-z0-9+/_\-.]{16,}={0,2}"
+LONG = r"(?<![A-Za-z0-9+/_\-.])(?=[A-Za-z+/_\-.]*[0-9])[A-Za-z0-9+/_\-.]{16,}(?:={1,2}(?![\w+/=]|[\"']\w))?"
+CANDIDATE = f"{KEY_BLOCK}|{LONG}"
 #: Words that names, placeholders and paths are made of.
 DICTIONARY = (
     "access account admin api app auth build cache change changeme class client code com commit config content copy count data "
@@ -29,6 +32,8 @@ PLAIN_WORDS = r"(?i)(commit|sha-?\d*|hash|checksum|digest|md5|uuid|guid|version|
 TRIAL_PATHS = r"(?i)(^|[/_.\-])(tests?|fixtures?|examples?|samples?|docs?|mocks?|demo)([/_.\-]|$)"
 #: Characters on each side of a finding that are searched for the words above.
 NEIGHBOURS = 48
+#: Findings, each with the text up to the next, that have as many characters together: none has fewer than three.
+PIECES = NEIGHBOURS // 3
 REDACTED = "[SECRET]"
 
 
@@ -36,6 +41,7 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
     """What the forest knows of a finding: an array of numbers."""
     length = F.length(value).cast("double")
     near_before, near_after = F.right(before, F.lit(NEIGHBOURS)), F.left(after, F.lit(NEIGHBOURS))
+    assigned = r"[\w.\-]*[\"']?\s*[=:]\s*(bearer |basic )?[\"']?$"
     kinds = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
     covered = length - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY.split(), key=len, reverse=True)), ""))
     is_true = lambda c: F.coalesce(c, F.lit(False)).cast("double")
@@ -49,6 +55,8 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
         is_true(near_before.rlike(SECRET_WORDS)),
         is_true(near_before.rlike(PLAIN_WORDS)),
         is_true(near_before.rlike("[=:]\\s*[\"']?$")),
+        is_true(near_before.rlike(f"{SECRET_WORDS}{assigned}|PRIVATE KEY( BLOCK)?-----$")),
+        is_true(near_before.rlike(rf"{PLAIN_WORDS}[\w.\-]*\W*$")),
         is_true(near_after.rlike(r"(?i)^\W*(example|placeholder|test|dummy)")),
     )
 
@@ -56,8 +64,9 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
 def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> DataFrame:
     """Labelled findings to train on where a project has none of its own: value, before, after, path, is_secret.
 
-    Half are random keys where a program would set them; the others are hashes, ids, names, placeholders and
-    long numbers in their usual places, and keys in tests. None of them was ever valid.
+    Half are random keys where a program would set them, and private keys of several lines; the others are
+    hashes, ids, names, placeholders and long numbers in their usual places, lines of certificates, and keys in
+    tests. None of them was ever valid.
     """
     drawn = lambda salt: F.sha2(F.concat_ws("-", F.lit(str(seed)), F.col("id").cast("string"), F.lit(salt)), 256)
     pick = lambda salt, *options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), F.pmod(F.xxhash64("id", F.lit(salt), F.lit(seed)), F.lit(len(options))).cast("int") + 1)
@@ -65,7 +74,7 @@ def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
     hexadecimal = F.left(drawn("hex"), size)
     mixed = F.left(F.translate(F.base64(F.unhex(F.concat(drawn("a"), drawn("b")))), "+/=\r\n", "xyz"), size)
     key = pick("key", hexadecimal, hexadecimal, mixed, F.concat(F.lit("AKIA"), F.upper(F.left(drawn("id"), F.lit(16)))))
-    setting = pick("set", 'token = "', 'api_key: "', "secret=", 'password = "', "Authorization: Bearer ", "access_key=", "'private_key': '", "auth_token: ", 'TOKEN = "')
+    setting = pick("set", 'token = "', 'api_key: "', "secret=", 'password = "', "Authorization: Bearer ", "access_key=", "'private_key': '", "auth_token: ", 'TOKEN = "', 'OAUTH2_CLIENT_SECRET="', "S3_SECRET_ACCESS_KEY=", 'export API_V2_AUTH_TOKEN="')
     naming = pick("name", "commit ", "sha256:", 'checksum = "', "md5 ", 'etag: "', "revision ", "integrity=", "build-id: ", "blob ", "in version ")
     prose = pick("prose", "and then ", "the number ", "see ", "of ", "was paid with ", "at ")
     uuid = F.regexp_replace(F.left(drawn("uuid"), F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
@@ -75,15 +84,21 @@ def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
     number = F.left(F.translate(drawn("digits"), "abcdef", "012345"), F.lit(16))
     real, trial = pick("path", "src/config.py", "app/settings.yml", ".env", "deploy/run.sh", "notes", None), pick("trial", "tests/test_login.py", "docs/setup.md", "examples/client.js")
     finding = lambda value, before, path, is_secret: F.struct(value.alias("value"), before.alias("before"), F.lit('" then').alias("after"), path.alias("path"), F.lit(is_secret).alias("is_secret"))
+    line = lambda salt: F.left(F.translate(F.base64(F.unhex(F.concat(drawn(salt), drawn(salt + "+")))), "=\r\n", ""), F.lit(64))
+    block = F.concat(F.lit("\n"), F.array_join(F.slice(F.array(*[line(f"line{i}") for i in range(8)]), F.lit(1), pick("lines", 2, 4, 8)), "\n"), F.lit("\n"))
+    begin = pick("begin", "-----BEGIN PRIVATE KEY-----", "-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN OPENSSH PRIVATE KEY-----")
     secret = finding(key, F.concat(prose, setting), real, 1.0)
+    private = finding(block, begin, real, 1.0)
     others = [
         finding(pick("key", hexadecimal, mixed), naming, real, 0.0),
         finding(uuid, pick("uuid", "id=", "uuid: ", "request ", 'session = "'), real, 0.0),
         finding(name, pick("any", setting, prose), real, 0.0),
         finding(number, pick("card", prose, "order "), real, 0.0),
         finding(key, setting, trial, 0.0),
+        finding(pick("own", "OAUTH2_CLIENT_SECRET", "S3_SECRET_ACCESS_KEY", "API_V2_AUTH_TOKEN"), pick("line", "\n", "export ", prose), real, 0.0),
+        finding(line("certificate"), pick("certificate", F.concat(line("above"), F.lit("\n")), F.lit("-----BEGIN CERTIFICATE-----\n")), real, 0.0),
     ]
-    return spark.range(rows).select(F.inline(F.array(pick("class", *[secret] * len(others), *others))))
+    return spark.range(rows).select(F.inline(F.array(pick("class", *[secret] * (len(others) - 1), private, *others))))
 
 
 def train_forest(findings: DataFrame, trees: int = 24, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel:
@@ -122,13 +137,24 @@ def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, p
     rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("findings", "redacted")]
     place = F.coalesce(F.col(f"`{path}`").cast("string"), F.lit(""))
     cut = documents.select(*rest, F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(text, CANDIDATE, -1).alias("around")).alias("_cut"))
-    numbers = F.transform("_cut.found", lambda value, i: F.struct(value.alias("value"), describe(value, F.col("_cut.around")[i], F.col("_cut.around")[i + 1], place).alias("x")))
+    found_at = lambda i: F.coalesce(F.get("_cut.found", i), F.lit(""))
+    tails = F.transform("_cut.around", lambda part, i: F.right(F.concat(found_at(i - 1), part), F.lit(NEIGHBOURS)))
+    heads = F.transform("_cut.around", lambda part, i: F.left(F.concat(part, found_at(i)), F.lit(NEIGHBOURS)))
+    near = cut.select(*rest, "_cut", F.struct(tails.alias("tails"), heads.alias("heads")).alias("_near"))
+
+    def number(value: Column, i: Column) -> Column:
+        first = F.greatest(i + 2 - PIECES, F.lit(1))
+        before = F.array_join(F.slice("_near.tails", first, i + 2 - first), "")
+        after = F.array_join(F.slice("_near.heads", i + 2, F.lit(PIECES)), "")
+        return F.struct(value.alias("value"), describe(value, before, after, place).alias("x"))
+
+    numbers = F.transform("_cut.found", number)
 
     def judge(finding: Column) -> Column:
         score = F.transform(F.array(finding.x), lambda x: forest_score(model, x))[0]
         return F.struct(finding.value.alias("value"), score.alias("score"), (score >= threshold).alias("is_secret"))
 
-    judged = cut.select(*rest, "_cut", F.transform(numbers, judge).alias("findings"))
+    judged = near.select(*rest, "_cut", F.transform(numbers, judge).alias("findings"))
     shown = F.transform("findings", lambda f, i: F.concat(F.col("_cut.around")[i], F.when(f.is_secret, F.lit(REDACTED)).otherwise(f.value)))
     redacted = F.concat(F.array_join(shown, ""), F.element_at("_cut.around", -1))
     any_secret = F.exists("findings", lambda f: f.is_secret)
