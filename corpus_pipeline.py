@@ -22,9 +22,13 @@ from tessera.session import written
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language and write what the text says into ``lang``, where it is missing.
 
-    A text without letters is in none.
+    A text without letters is in none. If no document has a language to learn from, all those with letters are
+    kept as they are.
     """
-    found = docs.withColumn("_found", identify(F.col("text"), train(docs)).lang).where(F.col("_found") != UNKNOWN)
+    model = train(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", identify(F.col("text"), model).lang).where(F.col("_found") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
 
 

@@ -72,6 +72,13 @@ def test_stage_drops_only_what_it_should(spark, folder, stage, gone):
         assert {r.lang for r in kept.where("doc_id = 103").collect()} == {"en"}
 
 
+def test_documents_without_any_language_are_kept(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert {row[0] for row in corpus()} - {r.doc_id for r in kept.collect()} == {100, 101, 102}
+
+
 @pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES])
 def test_stage_takes_empty_tables_and_clashing_columns(spark, folder, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
