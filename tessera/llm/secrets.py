@@ -65,8 +65,8 @@ def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
     """Labelled findings to train on where a project has none of its own: value, before, after, path, is_secret.
 
     Half are random keys where a program would set them, and private keys of several lines; the others are
-    hashes, ids, names, placeholders and long numbers in their usual places, lines of certificates, and keys in
-    tests. None of them was ever valid.
+    hashes, ids, names, placeholders and long numbers in their usual places, and lines of certificates.
+    Keys in tests and documentation are secrets too, placeholders there are not. None of them was ever valid.
     """
     drawn = lambda salt: F.sha2(F.concat_ws("-", F.lit(str(seed)), F.col("id").cast("string"), F.lit(salt)), 256)
     pick = lambda salt, *options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), F.pmod(F.xxhash64("id", F.lit(salt), F.lit(seed)), F.lit(len(options))).cast("int") + 1)
@@ -87,14 +87,14 @@ def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
     line = lambda salt: F.left(F.translate(F.base64(F.unhex(F.concat(drawn(salt), drawn(salt + "+")))), "=\r\n", ""), F.lit(64))
     block = F.concat(F.lit("\n"), F.array_join(F.slice(F.array(*[line(f"line{i}") for i in range(8)]), F.lit(1), pick("lines", 2, 4, 8)), "\n"), F.lit("\n"))
     begin = pick("begin", "-----BEGIN PRIVATE KEY-----", "-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN OPENSSH PRIVATE KEY-----")
-    secret = finding(key, F.concat(prose, setting), real, 1.0)
+    secret = finding(key, F.concat(prose, setting), pick("where", real, real, trial), 1.0)
     private = finding(block, begin, real, 1.0)
     others = [
         finding(pick("key", hexadecimal, mixed), naming, real, 0.0),
         finding(uuid, pick("uuid", "id=", "uuid: ", "request ", 'session = "'), real, 0.0),
         finding(name, pick("any", setting, prose), real, 0.0),
         finding(number, pick("card", prose, "order "), real, 0.0),
-        finding(key, setting, trial, 0.0),
+        finding(name, setting, trial, 0.0),
         finding(pick("own", "OAUTH2_CLIENT_SECRET", "S3_SECRET_ACCESS_KEY", "API_V2_AUTH_TOKEN"), pick("line", "\n", "export ", prose), real, 0.0),
         finding(line("certificate"), pick("certificate", F.concat(line("above"), F.lit("\n")), F.lit("-----BEGIN CERTIFICATE-----\n")), real, 0.0),
     ]
@@ -125,17 +125,18 @@ def forest_score(model: RandomForestClassificationModel, features: Column) -> Co
     return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(model.trees)
 
 
-def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, path: str | None = None, threshold: float = 0.5) -> DataFrame:
     """Find credentials in every whole ``text`` of ``documents`` and blank them out.
 
     The result has all rows and columns with ``findings``, all candidates in order (value, score from 0 to 1
     and is_secret), and ``redacted``, the text with ``[SECRET]`` for each secret; input columns of these names
-    are replaced. The column ``path`` says where a document is from and may hold nulls. A text without
-    secrets stays as it is, and a null text stays null, with no findings.
+    are replaced. The column ``path``, if there is one, holds the documents' file paths, not names of
+    collections, and may hold nulls. A text without secrets stays as it is, and a null text stays null, with no
+    findings.
     """
     text = F.coalesce("text", F.lit(""))
     rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("findings", "redacted")]
-    place = F.coalesce(F.col(f"`{path}`").cast("string"), F.lit(""))
+    place = F.lit("") if path is None else F.coalesce(F.col(f"`{path}`").cast("string"), F.lit(""))
     cut = documents.select(*rest, F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(text, CANDIDATE, -1).alias("around")).alias("_cut"))
     found_at = lambda i: F.coalesce(F.get("_cut.found", i), F.lit(""))
     tails = F.transform("_cut.around", lambda part, i: F.right(F.concat(found_at(i - 1), part), F.lit(NEIGHBOURS)))
