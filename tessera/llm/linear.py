@@ -50,12 +50,17 @@ def matrix(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def sample(rows: DataFrame, key: Column, label: str, most: int, seed: int = 7) -> DataFrame:
-    """About ``most`` rows of each value of ``label`` (all if it has fewer), chosen by a hash of ``key``."""
-    counts = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}
+    """About ``most`` rows with different ``key`` of each value of ``label`` (all if it has fewer), chosen by a hash.
+
+    Of rows with the same key and label only one counts, so copies neither crowd out other rows nor add to them.
+    """
+    code = F.xxhash64(key, F.lit(seed))
+    counts = {row[0]: row[1] for row in rows.select(label, code.alias("_code")).distinct().groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label).eqNullSafe(F.lit(value)), F.lit(min(1.0, most / n))).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = rows.where(F.pmod(code, F.lit(1 << 20)) < share * (1 << 20))
+    return chosen.withColumn("_code", code).dropDuplicates(["_code", label]).drop("_code")
 
 
 def fit(x: np.ndarray, target: np.ndarray, hinge: bool, rows: np.ndarray | float = 1.0, decay: float = 1e-4, steps: int = 400) -> np.ndarray:
