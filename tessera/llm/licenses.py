@@ -14,6 +14,7 @@ The templates are given by the caller and small, so each task holds their index;
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from math import ceil
@@ -68,8 +69,9 @@ class TemplateIndex:
             self.entries.append((template.label, words, {w: i for i, w in enumerate(ordered)}, needed))
 
     def places(self, words: list[bytes]) -> list[dict]:
-        """Every stretch of the text that matches: overlapping windows of one template are given as the best
-        of them, but each exact occurrence of its words in order is given too."""
+        """Every stretch of the text that matches: of overlapping windows of one template the best is given,
+        but each exact occurrence of its words in order is given too. What lies directly before a chosen window
+        is tried again without the words that they share."""
         tries = defaultdict(set)
         for at, word in enumerate(words):
             if word in self.by_word:
@@ -81,24 +83,33 @@ class TemplateIndex:
             label, template, rank, needed = self.entries[entry]
             if len(words) < needed:
                 continue
-            best = None
-            for start in sorted(starts):
-                window = words[start : start + len(template)]
+            size = len(template)
+
+            def match(start: int, end: int) -> tuple[bool, float, int, int] | None:
+                window = words[start:end]
                 ranks = {rank[w] for w in window if w in rank}
-                if len(rank) - min(ranks) < needed or len(ranks) < needed:
-                    continue
-                place = {"label": label, "start": start, "end": start + len(window), "containment": len(ranks) / len(rank), "exact": window == template}
-                if best and start >= best["end"]:
-                    found.append(best)
-                    best = None
-                if place["exact"]:
-                    if best and best["exact"]:
-                        found.append(best)
-                    best = place
-                elif not best or (place["containment"] > best["containment"] and not best["exact"]):
-                    best = place
-            if best:
-                found.append(best)
+                if len(ranks) < needed or len(rank) - min(ranks) < needed:
+                    return None
+                return window != template, -len(ranks) / len(rank), start, start + len(window)
+
+            chosen: list[tuple[bool, float, int, int]] = []
+            for place in sorted(filter(None, (match(start, start + size) for start in starts))):
+                other, _, start, end = place
+                at = bisect_left(chosen, start, key=lambda p: p[2])
+                if not other or ((at == 0 or chosen[at - 1][3] <= start) and (at == len(chosen) or end <= chosen[at][2])):
+                    chosen.insert(at, place)
+            left = 0
+            for place in list(chosen):
+                right = place[2]
+                while right - left >= needed:
+                    shorter = [match(start, right) for start in range(max(left, right - size + 1), right) if start in starts]
+                    best = min(filter(None, shorter), default=None)
+                    if not best:
+                        break
+                    chosen.append(best)
+                    right = best[2]
+                left = place[3]
+            found += [{"label": label, "start": start, "end": end, "containment": -share, "exact": not other} for other, share, start, end in chosen]
         return sorted(found, key=lambda p: (p["start"], p["label"]))
 
 
