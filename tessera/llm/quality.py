@@ -30,6 +30,7 @@ FULL_EVIDENCE = 1000
 
 CAPITALS = string.ascii_uppercase.encode()
 LETTERS = string.ascii_letters.encode()
+SIGNS = string.punctuation.encode()
 SYMBOLS = b"#*$%&|<>{}[]~^=\\!"
 
 
@@ -37,7 +38,8 @@ def votes(text: bytes) -> list[int]:
     """The opinion of each heuristic on a text; a text of fewer than five words gets none.
 
     The first looks for ordinary sentences, which all other kinds of text lack, so it overlaps with each
-    of the others; they only speak when they see what they look for.
+    of the others; they only speak when they see what they look for. In a language whose words it does not
+    know, it goes by short words that the text repeats, and never takes their absence for a fault.
     """
     words = VISIBLE.findall(text)
     n = len(words)
@@ -55,7 +57,20 @@ def votes(text: bytes) -> list[int]:
         len(distinct) < 0.5 * n**0.8,
         len(set(lines)) < 0.6 * len(lines),
     ]
-    return [GOOD if common > 0.12 else BAD if common < 0.04 and n >= 40 else SILENT, *(BAD if b else SILENT for b in bad)]
+    return [_sentences(distinct, n, common), *(BAD if b else SILENT for b in bad)]
+
+
+def _sentences(distinct: Counter, n: int, common: float) -> int:
+    """The first opinion of :func:`votes`, on a text of ``n`` words of which ``common`` is the share of known short ones."""
+    if common > 0.12:
+        return GOOD
+    if n < 40:
+        return SILENT
+    short = ((w.decode(errors="ignore"), k) for w, k in distinct.items() if k > 1 and len(w) <= 9)
+    if sum(k for w, k in short if len(w) <= 3 and w.isalpha() and w == w.lower()) > 0.12 * n:
+        return GOOD
+    known = sum(k for w, k in distinct.items() if w.strip(SIGNS).lower() in FUNCTION_WORDS)
+    return BAD if common < 0.04 <= known / n else SILENT
 
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray, float]:
