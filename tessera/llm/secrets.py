@@ -1,8 +1,8 @@
 """Credentials in documents, with false alarms removed by a random forest.
 
-A pattern finds every long string that could be a key or a token; most are hashes, ids and names. Each is
-described by its length, changes between kinds of characters, how much of it dictionary words cover, the
-path of its file and the words around it. The forest is trained on labelled findings and then written out as
+A pattern finds every long string that could be a key or a token, and every value that a secret word
+introduces; most are hashes, ids, names and words. Each is described by its length, its kinds of characters,
+how much of it dictionary words cover, the path of its file and the words around it. The forest is trained on labelled findings and then written out as
 a column expression, so documents are scanned in place, in one pass of built-in functions.
 """
 
@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The lines of a private key up to its end mark, or all that are left of them where the mark is missing.
-KEY_BLOCK = r"(?<=PRIVATE KEY(?: BLOCK)?-----)(?:(?:(?!-----)[\s\S]){1,20000}+(?=-----END)|(?:\s*+[A-Za-z0-9+/]{16,}+={0,2}+)++)"
-#: Sixteen or more characters of keys, tokens, hashes and paths, at least one of them a digit, and base64's padding.
-LONG = r"(?<![A-Za-z0-9+/_\-.])(?=[A-Za-z+/_\-.]*[0-9])[A-Za-z0-9+/_\-.]{16,}(?:={1,2}(?![\w+/=]|[\"']\w))?"
-CANDIDATE = f"{KEY_BLOCK}|{LONG}"
+KEY_BLOCK = r"(?<=-)(?<=PRIVATE KEY(?: BLOCK)?-----)(?:(?:(?!-----)[\s\S]){1,20000}+(?=-----END)|(?:\s*+[A-Za-z0-9+/]{16,}+={0,2}+)++)"
+SECRET_WORDS = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
+#: What may stand between such a word and its value.
+SETS = r"[\w.\-]{0,24}[\"']?\]?[ \t]{0,3}(?:[=:]{1,2}>?|>)[ \t]{0,3}"
+#: A value after a secret word, whatever its length and signs: all that is between quotes, or all up to a space or the next setting.
+QUOTED = "|".join(rf"(?<={q})(?<={SECRET_WORDS}(?:{SETS}|[\w.\-]{{0,24}}[ \t(]{{1,3}}){q})(?!(?i:bearer|basic) )(?:\\.|[^{q}\\\n])++(?={q})" for q in "\"'")
+PLAIN = rf"(?<=[\s=:>\"'])(?=[^\s\"'])(?<=[=:>][ \t]{{0,3}}[\"']?|(?i:bearer|basic) )(?<={SECRET_WORDS}{SETS}[\"']?(?i:bearer |basic )?)(?!(?i:bearer|basic) )(?:[^\s\"'&;,)\]}}<]|[&;,)\]}}<](?![\s\"'&;,)\]}}<./]|$|[\w.\-]+=))++"
+#: Sixteen or more characters of keys, tokens, hashes and paths, and base64's padding.
+LONG = r"(?<![A-Za-z0-9+/_\-.])(?=[+/_\-.]*[A-Za-z0-9])[A-Za-z0-9+/_\-.]{16,}(?:={1,2}(?![\w+/=]|[\"']\w))?"
+CANDIDATE = f"{KEY_BLOCK}|{QUOTED}|{PLAIN}|{LONG}"
 #: Words that names, placeholders and paths are made of.
 DICTIONARY = (
     "access account admin api app auth build cache change changeme class client code com commit config content copy count data "
@@ -27,9 +33,10 @@ DICTIONARY = (
     "session site source src string style system table temp template test text time title token type update url user value "
     "version view web word xxxx your"
 )
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
 PLAIN_WORDS = r"(?i)(commit|sha-?\d*|hash|checksum|digest|md5|uuid|guid|version|revision|build|etag|integrity|blob|order|invoice|page|release)"
 TRIAL_PATHS = r"(?i)(^|[/_.\-])(tests?|fixtures?|examples?|samples?|docs?|mocks?|demo)([/_.\-]|$)"
+#: Calls, variables and fields to fill in, which stand where a value would.
+EXPRESSION = r"^[$<{%*(\[]|^[A-Za-z_][\w.]*[(\[]|^[a-z_]+(\.[a-z_]+)+$|^\W*$"
 #: Characters on each side of a finding that are searched for the words above.
 NEIGHBOURS = 48
 #: Findings, each with the text up to the next, that have as many characters together: none has fewer than three.
@@ -41,7 +48,7 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
     """What the forest knows of a finding: an array of numbers."""
     length = F.length(value).cast("double")
     near_before, near_after = F.right(before, F.lit(NEIGHBOURS)), F.left(after, F.lit(NEIGHBOURS))
-    assigned = r"[\w.\-]*[\"']?\s*[=:]\s*(bearer |basic )?[\"']?$"
+    assigned = r"[\w.\-]*[\"']?\s*[=:>]\s*(bearer |basic )?[\"']?$"
     kinds = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
     covered = length - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY.split(), key=len, reverse=True)), ""))
     is_true = lambda c: F.coalesce(c, F.lit(False)).cast("double")
@@ -51,6 +58,10 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
         F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(32.0)),
         F.regexp_count(value, F.lit("[0-9]")) / length,
         covered / length,
+        F.regexp_count(value, F.lit("[^A-Za-z0-9]")) / length,
+        F.regexp_count(value, F.lit("[AEIOUYaeiouy]")) / length,
+        F.regexp_count(value, F.lit(r"\s")) / length,
+        is_true(value.rlike(EXPRESSION)),
         is_true(path.rlike(TRIAL_PATHS)),
         is_true(near_before.rlike(SECRET_WORDS)),
         is_true(near_before.rlike(PLAIN_WORDS)),
@@ -64,30 +75,48 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
 def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> DataFrame:
     """Labelled findings to train on where a project has none of its own: value, before, after, path, is_secret.
 
-    Half are random keys where a program would set them, and private keys of several lines; the others are
-    hashes, ids, names, placeholders and long numbers in their usual places, and lines of certificates.
+    Half are random keys and passwords where a program would set them, and private keys of several lines; the
+    others are hashes, ids, names, placeholders and long numbers in their usual places, lines of certificates,
+    and words, numbers and expressions after a secret word.
     Keys in tests and documentation are secrets too, placeholders there are not. None of them was ever valid.
     """
+    table = spark.range(rows)
+
+    def once(column: Column) -> Column:
+        """The column by a name, so that what is made of it does not repeat its expression."""
+        nonlocal table
+        name = f"part{len(table.columns)}"
+        table = table.withColumn(name, column)
+        return F.col(name)
+
     drawn = lambda salt: F.sha2(F.concat_ws("-", F.lit(str(seed)), F.col("id").cast("string"), F.lit(salt)), 256)
     pick = lambda salt, *options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), F.pmod(F.xxhash64("id", F.lit(salt), F.lit(seed)), F.lit(len(options))).cast("int") + 1)
-    size = pick("size", 20, 24, 32, 40, 40, 48, 64)
-    hexadecimal = F.left(drawn("hex"), size)
-    mixed = F.left(F.translate(F.base64(F.unhex(F.concat(drawn("a"), drawn("b")))), "+/=\r\n", "xyz"), size)
-    key = pick("key", hexadecimal, hexadecimal, mixed, F.concat(F.lit("AKIA"), F.upper(F.left(drawn("id"), F.lit(16)))))
-    setting = pick("set", 'token = "', 'api_key: "', "secret=", 'password = "', "Authorization: Bearer ", "access_key=", "'private_key': '", "auth_token: ", 'TOKEN = "', 'OAUTH2_CLIENT_SECRET="', "S3_SECRET_ACCESS_KEY=", 'export API_V2_AUTH_TOKEN="')
-    naming = pick("name", "commit ", "sha256:", 'checksum = "', "md5 ", 'etag: "', "revision ", "integrity=", "build-id: ", "blob ", "in version ")
-    prose = pick("prose", "and then ", "the number ", "see ", "of ", "was paid with ", "at ")
-    uuid = F.regexp_replace(F.left(drawn("uuid"), F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    size = once(pick("size", 20, 24, 32, 40, 40, 48, 64))
+    hexadecimal = once(F.left(drawn("hex"), size))
+    mixed = once(F.left(F.translate(F.base64(F.unhex(F.concat(drawn("a"), drawn("b")))), "+/=\r\n", "xyz"), size))
+    key = once(pick("key", hexadecimal, hexadecimal, mixed, F.concat(F.lit("AKIA"), pick("letters", F.upper(F.left(drawn("id"), F.lit(16))), F.translate(F.left(drawn("id"), F.lit(16)), "0123456789abcdef", "QWERTYUIOPASDFGH"))), F.translate(mixed, "0123456789", "QzXkVbJwRt")))
+    setting = once(pick("set", 'token = "', 'api_key: "', "secret=", 'password = "', "Authorization: Bearer ", "access_key=", "'private_key': '", "auth_token: ", 'TOKEN = "', 'OAUTH2_CLIENT_SECRET="', "S3_SECRET_ACCESS_KEY=", 'export API_V2_AUTH_TOKEN="'))
+    naming = once(pick("name", "commit ", "sha256:", 'checksum = "', "md5 ", 'etag: "', "revision ", "integrity=", "build-id: ", "blob ", "in version "))
+    prose = once(pick("prose", "and then ", "the number ", "see ", "of ", "was paid with ", "at "))
+    uuid = once(F.regexp_replace(F.left(drawn("uuid"), F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"))
     mark, count = pick("sep", "_", "-", "/", "."), (F.col("id") % 1000).cast("string")
     first, last = pick("first", "your", "release", "python3", "test", "example", "user"), pick("last", "here", "final", "value", "index.html", "name")
-    name = F.concat(first, mark, pick("middle", "api_key", "password", "lib", "token", "session", "report"), mark, last, mark, count)
-    number = F.left(F.translate(drawn("digits"), "abcdef", "012345"), F.lit(16))
+    name = once(F.concat(first, mark, pick("middle", "api_key", "password", "lib", "token", "session", "report"), mark, last, mark, count))
+    number = once(F.left(F.translate(drawn("digits"), "abcdef", "012345"), F.lit(16)))
     real, trial = pick("path", "src/config.py", "app/settings.yml", ".env", "deploy/run.sh", "notes", None), pick("trial", "tests/test_login.py", "docs/setup.md", "examples/client.js")
     finding = lambda value, before, path, is_secret: F.struct(value.alias("value"), before.alias("before"), F.lit('" then').alias("after"), path.alias("path"), F.lit(is_secret).alias("is_secret"))
     line = lambda salt: F.left(F.translate(F.base64(F.unhex(F.concat(drawn(salt), drawn(salt + "+")))), "=\r\n", ""), F.lit(64))
-    block = F.concat(F.lit("\n"), F.array_join(F.slice(F.array(*[line(f"line{i}") for i in range(8)]), F.lit(1), pick("lines", 2, 4, 8)), "\n"), F.lit("\n"))
+    block = once(F.concat(F.lit("\n"), F.array_join(F.slice(F.array(*[line(f"line{i}") for i in range(8)]), F.lit(1), pick("lines", 2, 4, 8)), "\n"), F.lit("\n")))
     begin = pick("begin", "-----BEGIN PRIVATE KEY-----", "-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN OPENSSH PRIVATE KEY-----")
+    sign = lambda salt: pick(salt, "&", "!", "#", "$", "@", "%", "*", "?", "-", "_", "^", "+")
+    password = once(F.concat(F.left(mixed, pick("head", 3, 5, 7, 9)), sign("sign"), F.substring(F.base64(F.unhex(drawn("tail"))), 3, 4), pick("end", F.lit(""), sign("last"))))
+    spoken = lambda salt: once(F.regexp_replace(F.translate(F.left(drawn(salt), pick(salt, 3, 4, 6, 9, 12)), "0123456789abcdef", "bcdfghklmnprstvw"), "(.)(.)?(.)?", "$1e$2ra$3io"))
+    word = once(pick("case", spoken("word"), spoken("word"), F.initcap(spoken("word")), F.upper(spoken("word"))))
+    long_word = once(F.concat(spoken("long"), pick("joint", "", "", "-", "/", "."), F.lit("tionering"), spoken("longer")))
+    said = once(pick("said", word, F.concat_ws(" ", word, spoken("second"), spoken("third")), *[F.lit(w) for w in ("None", "null", "true", "false", "str", "string", "required", "changeme", "your-password", "the", "word")]))
+    code = once(pick("code", F.concat(F.lit("get_"), word, F.lit("(user")), F.concat(F.lit("self."), spoken("word")), F.concat(F.lit("${"), word, F.lit("}")), F.concat(F.lit("<your-"), spoken("word"), F.lit(">")), F.lit("os.environ["), F.lit("********"), F.concat(F.lit("$"), F.upper(spoken("word")))))
     secret = finding(key, F.concat(prose, setting), pick("where", real, real, trial), 1.0)
+    chosen = finding(password, F.concat(prose, setting), pick("where", real, real, trial), 1.0)
     private = finding(block, begin, real, 1.0)
     others = [
         finding(pick("key", hexadecimal, mixed), naming, real, 0.0),
@@ -95,10 +124,14 @@ def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
         finding(name, pick("any", setting, prose), real, 0.0),
         finding(number, pick("card", prose, "order "), real, 0.0),
         finding(name, setting, trial, 0.0),
+        finding(said, setting, real, 0.0),
+        finding(code, setting, real, 0.0),
+        finding(pick("few", count, F.left(number, F.lit(5))), setting, real, 0.0),
+        finding(long_word, pick("near", prose, F.lit("the token "), F.lit("a secret and "), setting), real, 0.0),
         finding(pick("own", "OAUTH2_CLIENT_SECRET", "S3_SECRET_ACCESS_KEY", "API_V2_AUTH_TOKEN"), pick("line", "\n", "export ", prose), real, 0.0),
         finding(line("certificate"), pick("certificate", F.concat(line("above"), F.lit("\n")), F.lit("-----BEGIN CERTIFICATE-----\n")), real, 0.0),
     ]
-    return spark.range(rows).select(F.inline(F.array(pick("class", *[secret] * (len(others) - 1), private, *others))))
+    return table.select(F.inline(F.array(pick("class", *[secret] * (len(others) - 4), *[chosen] * 3, private, *others))))
 
 
 def train_forest(findings: DataFrame, trees: int = 24, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel:
