@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.chat import Tokenizer, format_conversations, read_conversations
+from tessera.llm.divergence import compare_sources
 from tessera.llm.language import identify, train
 from tessera.llm.licenses import PHRASES, scan_licenses
+from tessera.llm.merkle import proof_digest, prove_rows, root_from, row_digest
 from tessera.llm.mixing import add_copies, plan_mix, text_size
 from tessera.llm.quality import score_quality
 from tessera.llm.rules import BASE, DEFAULT, is_rejected, measure
@@ -17,6 +19,8 @@ from tessera.llm.warc import read_records, write_archives
 from tessera.llm.winnowing import find_passages
 from tessera.session import scratch_dir, written
 
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near-duplicates it belongs to."""
@@ -127,3 +131,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its proof in the dataset's Merkle tree, and whether an audit finds it unchanged.
+
+    The audit takes a copy of the documents in which a fifth, picked by a checksum of their ids, has lost its
+    capitals, and works out the root from each copy and the original's proof.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    digest = lambda text: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    proven = prove_rows(documents, F.col("source"), F.col("doc_id"), digest(F.col("text")), [F.col("doc_id"), digest(damaged).alias("found")])
+    folded = proven.withColumn("folded_root", root_from(F.col("found"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every source differs from each other one of its language, and the terms that set it apart."""
+    return compare_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), min_docs=30, top=50)
