@@ -12,6 +12,7 @@ from tessera.llm.licenses import PHRASES, scan_licenses
 from tessera.llm.merkle import proof_digest, prove_rows, root_from, row_digest
 from tessera.llm.mixing import add_copies, plan_mix, text_size
 from tessera.llm.quality import score_quality
+from tessera.llm.repeats import find_repeats
 from tessera.llm.rules import BASE, DEFAULT, is_rejected, measure
 from tessera.llm.secrets import made_up_findings, scan_secrets, train_forest
 from tessera.llm.simhash import near_duplicates
@@ -152,3 +153,15 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every source differs from each other one of its language, and the terms that set it apart."""
     return compare_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), min_docs=30, top=50)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with what is left of it without the passages of 400 bytes or more that occur twice."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return find_repeats(documents, length=400).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, run: n + run.end - run.start).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
