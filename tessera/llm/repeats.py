@@ -49,7 +49,8 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
     phrases = written(_parse(told.select("of", "content").where(F.octet_length("content") >= length), length), "phrases")
     shared = phrases.groupBy("core").agg(F.count("*").alias("places"), (F.min("phrase") != F.max("phrase")).alias("varied"))
-    known = written(phrases.join(shared.where(F.col("places") > 1), "core"), "phrases")
+    # Written first, so that Spark can split the phrases of a common anchor among tasks.
+    known = written(phrases.join(written(shared.where(F.col("places") > 1), "anchors"), "core"), "phrases")
     place = F.struct("of", "start", "anchor", "end")
     dictionary = known.groupBy("core", "phrase").agg(
         (F.count("*") > 1).alias("repeats"), F.min(place).alias("at"), F.first("varied").alias("varied"), (F.first("places") > CROWD).alias("crowded")
