@@ -26,8 +26,9 @@ from tessera.session import written
 TERM = re.compile(rb"[^\x00-\x60\x7B-\x7F]+")
 #: Distinct terms that a task counts before it passes them on.
 TERMS_HELD = 500_000
-#: Index entries that one task holds at a time.
-BLOCK = 500_000
+#: Index entries that one task holds at a time: at least, and at most. Between the two, a block has as many as there
+#: are pairs of sources, so that it takes in no fewer rows than it gives.
+BLOCK, LARGEST_BLOCK = 50_000, 2_000_000
 #: Shares are in billionths, and every term counts as often as this more.
 SCALE, SMOOTHING = 1_000_000_000, 5
 GROUP = ["lang", "source"]
@@ -93,11 +94,12 @@ def compare_sources(documents: DataFrame, min_docs: int = 30, top: int = 50) ->
     sizes = kept.groupBy(*GROUP).agg(F.sum("count").alias("size"), F.sum("is_first").alias("terms"), F.count("*").alias("entries"))
     in_lang = lambda name: F.sum(F.coalesce(name, F.lit(0))).over(Window.partitionBy("lang"))
     groups = documents.select(*GROUP).distinct().join(sizes, GROUP, "left").select(
-        *GROUP, F.coalesce("size", F.lit(0)).alias("size"), in_lang("terms").alias("terms"), in_lang("size").alias("lang_size"), F.ceil(in_lang("entries") / BLOCK).alias("blocks")
+        *GROUP, F.coalesce("size", F.lit(0)).alias("size"), in_lang("terms").alias("terms"), in_lang("size").alias("lang_size"), in_lang("entries").alias("entries"), F.count("*").over(Window.partitionBy("lang")).alias("sources")
     )
-    groups = written(groups.withColumn("blocks", F.greatest("blocks", F.lit(1))).withColumn("unseen", F.coalesce(share(F.lit(0), F.col("size"), F.col("terms")), F.lit(0))), "groups")
+    held = F.least(F.greatest(F.col("sources") * F.col("sources"), F.lit(BLOCK)), F.lit(LARGEST_BLOCK))
+    groups = written(groups.withColumn("blocks", F.greatest(F.ceil(F.col("entries") / held), F.lit(1))).withColumn("unseen", F.coalesce(share(F.lit(0), F.col("size"), F.col("terms")), F.lit(0))), "groups")
 
-    index = kept.join(groups, GROUP).select(
+    index = kept.join(groups.drop("entries"), GROUP).select(
         *GROUP,
         "term",
         F.pmod(F.xxhash64("term"), "blocks").alias("block"),
