@@ -35,6 +35,9 @@ TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SAYS)}(.*?){re.escape(END)
 #: How the vocabulary's byte pairs split a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: White space that the pattern takes at once without running out of stack.
+LONGEST_RUN = 100_000
+BLANKS = re.compile(rf"(?<!\s)\s{{{LONGEST_RUN},}}+")
 
 #: start and end are places in the shard, position is that of the first token in its conversation, the loss
 #: falls on tokens from loss_start to loss_end, and attends holds the ancestors' stretches.
@@ -51,6 +54,17 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(lambda m: m[0][0] + m[0][2:], text)
 
 
+def cut_blanks(text: str) -> Iterator[str]:
+    """The text in pieces, cut only within runs of white space that are too long for the tokenizer's pattern."""
+    at = 0
+    for run in BLANKS.finditer(text):
+        yield text[at : run.start()]
+        for at in range(run.start(), run.end(), LONGEST_RUN):
+            yield text[at : min(at + LONGEST_RUN, run.end())]
+        at = run.end()
+    yield text[at:]
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
@@ -69,8 +83,9 @@ class Tokenizer:
         """A turn's tokens, and from where to where they are the text."""
         code = _encoding(self.ranks)
         start, says, end = (code.encode_single_token(c) for c in (START, SAYS, END))
-        head = [start, *code.encode_ordinary(escape(role)), says]
-        said = code.encode_ordinary(escape(text))
+        encode = lambda text: [token for piece in cut_blanks(escape(text)) for token in code.encode_ordinary(piece)]
+        head = [start, *encode(role), says]
+        said = encode(text)
         return [*head, *said, end], len(head), len(head) + len(said)
 
     def text(self, tokens: list[int]) -> str:

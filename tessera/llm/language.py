@@ -32,8 +32,6 @@ UNKNOWN = "und"
 #: Rows of each language that the classifier is fitted on, about.
 SAMPLE_PER_LANGUAGE = 1000
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass
 class LanguageModel:
@@ -45,7 +43,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and a confidence from 0 to 1; ``und`` and 0 for a text without letters."""
-        if not LETTER.search(text) or not self.families:
+        if not any(map(str.isalpha, text)) or not self.families:
             return UNKNOWN, 0.0
         x = np.append(trigrams(_plain(text.encode())), 1.0)
         chances = sigmoid(4 * (self.family_weights @ x))

@@ -86,7 +86,7 @@ def _draw(seed: int) -> Column:
 
 
 def _is_taken(draw: Column) -> Column:
-    return F.exists("cuts", lambda c: (draw <= c.cut) & (F.col("size") <= c.gap))
+    return F.exists("cuts", lambda c: (draw <= c.cut) & (F.col("size") <= c.gap) & (c.gap > 0))
 
 
 def _fill_gap(drawn: DataFrame, plan: DataFrame) -> DataFrame:

@@ -8,22 +8,31 @@ a column expression, so documents are scanned in place, in one pass of built-in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SECRET_WORDS = (
+    r"(?i:secret.?key|token|secret|passw(?:or[dt]|d)?|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization|entication)?|bearer|credential|signature)"
+)
+#: Such a word as a whole part of a name: ``authToken`` has one, ``author`` and ``AUTHOR`` have none.
+NAMED = rf"{SECRET_WORDS}s?(?![a-z])(?!(?<=[A-Z])[A-Z])"
+#: A name with a secret word, whatever its length, and the sign between it and its value, or a quote that follows directly.
+SETTING = rf"((?<![\w.\-])(?>[\w.\-]*?({NAMED}))[\w.\-]*+[\"']?\]?[ \t]*+(?:(?:[=:]{{1,2}}+>?+|>)[ \t]*+|(?:(?<=[ \t])|\([ \t]*+)(?=[\"'])))"
+SCHEME = r"(?:(?i:bearer|basic) ++)?+"
+#: The value: all that is between quotes, or all up to a space or the next setting.
+QUOTED = "|".join(rf"({q}{SCHEME})((?:\\.|[^{q}\\\n])++)(?={q})" for q in "\"'")
+PLAIN = rf"([\"']?{SCHEME})((?:[^\s\"'&;,)\]}}<]|[&;,)\]}}<](?![\s\"'&;,)\]}}<./]|$|[\w.\-]+=))++)"
 #: The lines of a private key up to its end mark, or all that are left of them where the mark is missing.
-KEY_BLOCK = r"(?<=-)(?<=PRIVATE KEY(?: BLOCK)?-----)(?:(?:(?!-----)[\s\S]){1,20000}+(?=-----END)|(?:\s*+[A-Za-z0-9+/]{16,}+={0,2}+)++)"
-SECRET_WORDS = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
-#: What may stand between such a word and its value.
-SETS = r"[\w.\-]{0,24}[\"']?\]?[ \t]{0,3}(?:[=:]{1,2}>?|>)[ \t]{0,3}"
-#: A value after a secret word, whatever its length and signs: all that is between quotes, or all up to a space or the next setting.
-QUOTED = "|".join(rf"(?<={q})(?<={SECRET_WORDS}(?:{SETS}|[\w.\-]{{0,24}}[ \t(]{{1,3}}){q})(?!(?i:bearer|basic) )(?:\\.|[^{q}\\\n])++(?={q})" for q in "\"'")
-PLAIN = rf"(?<=[\s=:>\"'])(?=[^\s\"'])(?<=[=:>][ \t]{{0,3}}[\"']?|(?i:bearer|basic) )(?<={SECRET_WORDS}{SETS}[\"']?(?i:bearer |basic )?)(?!(?i:bearer|basic) )(?:[^\s\"'&;,)\]}}<]|[&;,)\]}}<](?![\s\"'&;,)\]}}<./]|$|[\w.\-]+=))++"
+KEY_BLOCK = r"(-----BEGIN [A-Z ]*+(?<=PRIVATE KEY|PRIVATE KEY BLOCK)-----)((?:[^\-]++|-(?!----))++(?=-----END)|(?:\s*+[A-Za-z0-9+/]{16,}+={0,2}+)++)"
 #: Sixteen or more characters of keys, tokens, hashes and paths, and base64's padding.
 LONG = r"(?<![A-Za-z0-9+/_\-.])(?=[+/_\-.]*[A-Za-z0-9])[A-Za-z0-9+/_\-.]{16,}(?:={1,2}(?![\w+/=]|[\"']\w))?"
-CANDIDATE = f"{KEY_BLOCK}|{QUOTED}|{PLAIN}|{LONG}"
+#: All candidates, and how the groups before, of and in a value are numbered.
+CANDIDATE = f"{KEY_BLOCK}|{SETTING}(?:{QUOTED}|{PLAIN})|({LONG})"
+BEFORE, WORD, VALUE = "$1$3$5$7$9", "$4", "$2$6$8$10$11"
 #: Words that names, placeholders and paths are made of.
 DICTIONARY = (
     "access account admin api app auth build cache change changeme class client code com commit config content copy count data "
@@ -63,10 +72,10 @@ def describe(value: Column, before: Column, after: Column, path: Column) -> Colu
         F.regexp_count(value, F.lit(r"\s")) / length,
         is_true(value.rlike(EXPRESSION)),
         is_true(path.rlike(TRIAL_PATHS)),
-        is_true(near_before.rlike(SECRET_WORDS)),
+        is_true(near_before.rlike(NAMED)),
         is_true(near_before.rlike(PLAIN_WORDS)),
         is_true(near_before.rlike("[=:]\\s*[\"']?$")),
-        is_true(near_before.rlike(f"{SECRET_WORDS}{assigned}|PRIVATE KEY( BLOCK)?-----$")),
+        is_true(near_before.rlike(f"{NAMED}{assigned}|PRIVATE KEY( BLOCK)?-----$")),
         is_true(near_before.rlike(rf"{PLAIN_WORDS}[\w.\-]*\W*$")),
         is_true(near_after.rlike(r"(?i)^\W*(example|placeholder|test|dummy)")),
     )
@@ -129,9 +138,11 @@ def made_up_findings(spark: SparkSession, rows: int = 6000, seed: int = 7) -> Da
         finding(pick("few", count, F.left(number, F.lit(5))), setting, real, 0.0),
         finding(long_word, pick("near", prose, F.lit("the token "), F.lit("a secret and "), setting), real, 0.0),
         finding(pick("own", "OAUTH2_CLIENT_SECRET", "S3_SECRET_ACCESS_KEY", "API_V2_AUTH_TOKEN"), pick("line", "\n", "export ", prose), real, 0.0),
+        finding(once(F.concat_ws(" ", F.initcap(spoken("given")), F.concat(F.initcap(spoken("family")), pick("born", "", "", "2019", "1987")))), pick("by", "Author: ", '"author": "', "by ", "Authors: "), real, 0.0),
+        finding(once(F.concat(*[F.initcap(spoken(part)) for part in ("camel", "case", "name")], F.lit("Encoding"))), pick("kind", "Tokenization: ", "Tokenizer: ", prose, 'class="'), real, 0.0),
         finding(line("certificate"), pick("certificate", F.concat(line("above"), F.lit("\n")), F.lit("-----BEGIN CERTIFICATE-----\n")), real, 0.0),
     ]
-    return table.select(F.inline(F.array(pick("class", *[secret] * (len(others) - 4), *[chosen] * 3, private, *others))))
+    return table.select(F.inline(F.array(pick("class", *[secret] * (len(others) - 6), *[chosen] * 3, private, *others))))
 
 
 def train_forest(findings: DataFrame, trees: int = 24, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel:
@@ -170,26 +181,39 @@ def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, p
     text = F.coalesce("text", F.lit(""))
     rest = [F.col(f"`{c}`") for c in documents.columns if c not in ("findings", "redacted")]
     place = F.lit("") if path is None else F.coalesce(F.col(f"`{path}`").cast("string"), F.lit(""))
-    cut = documents.select(*rest, F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(text, CANDIDATE, -1).alias("around")).alias("_cut"))
-    found_at = lambda i: F.coalesce(F.get("_cut.found", i), F.lit(""))
-    tails = F.transform("_cut.around", lambda part, i: F.right(F.concat(found_at(i - 1), part), F.lit(NEIGHBOURS)))
-    heads = F.transform("_cut.around", lambda part, i: F.left(F.concat(part, found_at(i)), F.lit(NEIGHBOURS)))
-    near = cut.select(*rest, "_cut", F.struct(tails.alias("tails"), heads.alias("heads")).alias("_near"))
+    # Each candidate is set off by marks that its text cannot hold: what is before it, its secret word if it has one, itself.
+    mark = F.concat(F.lit("<"), F.md5(text), F.lit(">"))
+    marked = lambda pattern, *parts: F.regexp_replace(text, F.lit(pattern), F.concat(*[c for part in parts for c in (F.lit(part), mark)]))
+    told = F.when(text.rlike(SECRET_WORDS), marked(CANDIDATE, BEFORE, WORD, VALUE)).otherwise(marked(LONG, "", "", "$0"))
+    third = lambda parts, k: F.filter(parts, lambda part, i: i % 3 == k)
 
-    def number(value: Column, i: Column) -> Column:
+    def judge(cut: Column, near: Column, value: Column, i: Column) -> Column:
         first = F.greatest(i + 2 - PIECES, F.lit(1))
-        before = F.array_join(F.slice("_near.tails", first, i + 2 - first), "")
-        after = F.array_join(F.slice("_near.heads", i + 2, F.lit(PIECES)), "")
-        return F.struct(value.alias("value"), describe(value, before, after, place).alias("x"))
-
-    numbers = F.transform("_cut.found", number)
-
-    def judge(finding: Column) -> Column:
-        score = F.transform(F.array(finding.x), lambda x: forest_score(model, x))[0]
-        return F.struct(finding.value.alias("value"), score.alias("score"), (score >= threshold).alias("is_secret"))
-
-    judged = near.select(*rest, "_cut", F.transform(numbers, judge).alias("findings"))
-    shown = F.transform("findings", lambda f, i: F.concat(F.col("_cut.around")[i], F.when(f.is_secret, F.lit(REDACTED)).otherwise(f.value)))
-    redacted = F.concat(F.array_join(shown, ""), F.element_at("_cut.around", -1))
-    any_secret = F.exists("findings", lambda f: f.is_secret)
-    return judged.select(*rest, "findings", F.when(any_secret, redacted).otherwise(F.col("text")).alias("redacted"))
+        before = F.array_join(F.slice(near.tails, first, i + 2 - first), "")
+        after = F.array_join(F.slice(near.heads, i + 2, F.lit(PIECES)), "")
+        # The word that names a value counts as next to it, however far away it stands.
+        word = F.get(cut.words, i)
+        before = F.when(word != "", F.concat(before, F.lit(" "), word, F.lit("="))).otherwise(before)
+        score = _once(describe(value, before, after, place), lambda x: forest_score(model, x))
+        return _once(score, lambda score: F.struct(value.alias("value"), score.alias("score"), (score >= threshold).alias("is_secret")))
+
+    def blank(cut: Column, findings: Column) -> Column:
+        shown = F.transform(findings, lambda f, i: F.concat(F.get(cut.around, i), F.when(f.is_secret, F.lit(REDACTED)).otherwise(f.value)))
+        redacted = F.concat(F.array_join(shown, ""), F.element_at(cut.around, -1))
+        return F.struct(findings.alias("findings"), F.when(F.exists(findings, lambda f: f.is_secret), redacted).alias("redacted"))
+
+    def scan(cut: Column) -> Column:
+        found_at = lambda i: F.coalesce(F.get(cut.found, i), F.lit(""))
+        tails = F.transform(cut.around, lambda part, i: F.right(F.concat(found_at(i - 1), part), F.lit(NEIGHBOURS)))
+        heads = F.transform(cut.around, lambda part, i: F.left(F.concat(part, found_at(i)), F.lit(NEIGHBOURS)))
+        findings = _once(F.struct(tails.alias("tails"), heads.alias("heads")), lambda near: F.transform(cut.found, lambda value, i: judge(cut, near, value, i)))
+        return _once(findings, lambda findings: blank(cut, findings))
+
+    cut = lambda parts: F.struct(third(parts, 2).alias("found"), third(parts, 1).alias("words"), third(parts, 0).alias("around"))
+    scanned = documents.select(*rest, F.col("text").alias("_text"), _once(F.split(told, mark, -1), lambda parts: _once(cut(parts), scan)).alias("_scan"))
+    return scanned.select(*rest, "_scan.findings", F.coalesce("_scan.redacted", "_text").alias("redacted"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it, also for every item of a list."""
+    return F.transform(F.array(value), use)[0]

@@ -30,6 +30,8 @@ INDEX = "page_id string, url string, digest string, record_type string, refers_t
 RECORD = "page_id string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
 #: Bytes between two wanted records that are read along rather than asked for anew, and the most read at once.
 GAP, REQUEST = 1 << 16, 1 << 23
+#: Bytes that one task reads, about.
+READ_PER_TASK = 1 << 25
 
 
 def payload_digest(payload: bytes) -> str:
@@ -137,7 +139,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield _batch([tuple(parse(data[at - begin : at - begin + size]).values()) for _, at, size in places[:n]], RECORD)
                 places = places[n:]
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    places = index.select("file", "offset", "length")
+    # The index is small where the archives are not, so the number of tasks follows from what they read.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // READ_PER_TASK + 1
+    places = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD)
 
 

@@ -51,12 +51,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     marked = documents.select(F.struct(*rest).alias("doc"), F.monotonically_increasing_id().alias("row"), _prints(F.col("text"), window, packed).alias("found"))
     marked = written(marked, "document-prints")
     prints = marked.select("row", F.explode("found.prints").alias("print")).select("row", "print.*")
-    met = prints.join(items.select("span", "hash", "item", F.col("before").alias("item_before"), F.col("words").alias("item_words")), ["span", "hash"])
+    # Items that share a passage are met once, as a set, however many they are.
+    passages = items.groupBy("span", "hash", F.col("before").alias("item_before"), F.col("words").alias("item_words")).agg(F.array_sort(F.collect_set("item")).alias("members"))
+    passages = written(passages.withColumn("set", F.xxhash64("members")), "passages")
+    met = prints.join(passages.drop("members"), ["span", "hash"])
     run = _shared_run(F.col("words"), F.col("before"), F.col("item_words"), F.col("item_before"))
-    runs = met.select("row", "item", "span", "start", run.alias("run")).where(F.col("run.length") >= F.col("span"))
+    runs = met.select("row", "set", "span", "start", run.alias("run")).where(F.col("run.length") >= F.col("span"))
     begin = F.col("start") - F.col("run.before")
-    spans = runs.select("row", "item", F.struct(begin.alias("start"), (begin + F.col("run.length")).alias("end")).alias("span"))
-    hits = spans.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("spans"), F.array_sort(F.collect_set("item")).alias("items"))
+    spans = runs.select("row", "set", F.struct(begin.alias("start"), (begin + F.col("run.length")).alias("end")).alias("span"))
+    hits = written(spans.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("spans"), F.collect_set("set").alias("sets")), "hits")
+    named = hits.select("row", F.explode("sets").alias("set")).join(passages.select("set", "members").distinct(), "set")
+    named = named.groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("members")))).alias("items"))
+    hits = hits.drop("sets").join(named, "row")
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end - 1))))
     return marked.join(hits, "row", "left").select(
         "doc.*",

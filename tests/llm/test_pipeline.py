@@ -42,7 +42,8 @@ def folder(spark) -> str:
     path = scratch_dir(spark, "corpus")
     documents = spark.createDataFrame(corpus(), "doc_id bigint, text string, lang string, source string")
     documents.withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame([(1, PASSAGE), (2, None)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
+    # The item of one word occurs in all English documents.
+    spark.createDataFrame([(1, PASSAGE), (2, None), (3, "river")], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 
 
@@ -84,6 +85,10 @@ def test_stage_takes_empty_tables_and_clashing_columns(spark, folder, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     run = dict(corpus_pipeline.STAGES)[stage]
     assert run(spark, docs.limit(0), folder).count() == 0
-    clashing = ["size", "copies", "target", "weight", "fingerprint", "component_id", "is_kept", "n_hit", "items", "hash", "findings", "redacted", "node", "root", "_found"]
+    clashing = ["size", "copies", "target", "weight", "fingerprint", "component_id", "is_kept", "n_hit", "items", "hash", "findings", "redacted", "node", "root", "_found", "found", "row", "doc", "n_words", "spans", "sets"]
     more = docs.select("*", *[F.lit("x").alias(name) for name in clashing])
-    assert run(spark, more, folder).count() == run(spark, docs, folder).count()
+    kept = run(spark, more, folder)
+    assert kept.count() == run(spark, docs, folder).count()
+    if stage != "mixing":
+        assert kept.columns == more.columns
+        assert kept.select(clashing).distinct().collect() == [("x",) * len(clashing)]
