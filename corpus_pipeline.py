@@ -7,7 +7,7 @@ takes each document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import UNKNOWN, identify, train
@@ -19,6 +19,16 @@ from tessera.llm.winnowing import find_passages
 from tessera.session import written
 
 
+def _row() -> Column:
+    """A document as it came, out of the way of columns that an operator adds."""
+    return F.struct("*").alias("row")
+
+
+def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` out of ``row``, some of them changed."""
+    return [changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language and write what the text says into ``lang``, where it is missing.
 
@@ -28,25 +38,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = train(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", identify(F.col("text"), model).lang).where(F.col("_found") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    found = docs.select(_row(), identify(F.col("text"), model).lang.alias("found")).where(F.col("found") != UNKNOWN)
+    return found.select(_columns(docs, lang=F.coalesce("row.lang", "found")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates(docs, shingle=3, distance=3).where("is_kept").select(docs.columns)
+    return near_duplicates(docs.select(_row(), "doc_id", "text"), shingle=3, distance=3).where("is_kept").select(_columns(docs))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with the benchmark."""
-    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
-    return found.where(F.col("n_hit") == 0).select(docs.columns)
+    """Drop documents that share ten consecutive words with the benchmark; shorter items are no reason to."""
+    found = find_passages(docs.select(_row(), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
+    return found.where(~F.exists("spans", lambda s: s.end - s.start >= 10)).select(_columns(docs))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with credentials blanked out."""
-    found = scan_secrets(docs, train_forest(made_up_findings(spark)))
-    return found.withColumn("text", F.col("redacted")).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    found = scan_secrets(docs.select(_row(), "text"), train_forest(made_up_findings(spark)))
+    return found.select(_columns(docs, text=F.col("redacted"), n_chars=F.length("redacted").cast("bigint")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
