@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import trim_space
-
+#: What may stand around a JSON value.
+JSON_SPACE = " \t\n\r"
 # Reader options for RFC 8259 text; time fields without a zone are read as UTC.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -36,12 +36,13 @@ def _text(c: str | Column) -> Column:
 def is_json_object(c: str | Column) -> Column:
     """True when the text is one JSON object and nothing else; false for null, empty, truncated or other text.
 
-    The text is read as the first element of a list that ends with a mark. Text after the object breaks the
-    list, adds an element or hides the mark.
+    The text is read as the first element of a list that ends with its own digest, which it cannot contain. Text
+    after the object breaks the list, adds an element or hides the digest.
     """
-    text = trim_space(_text(c))
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", STRICT_JSON)
-    return F.coalesce(text.startswith("{") & (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "end"), F.lit(False))
+    text = F.btrim(_text(c), F.lit(JSON_SPACE))
+    mark = F.md5(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(text.startswith("{") & (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == mark), F.lit(False))
 
 
 def decode_json(

@@ -19,7 +19,7 @@ from tessera.functions.text import parse_long
 from tessera.plans import streams as S
 from tessera.schemas import READING_COLUMNS
 from tessera.session import cut_lineage, scratch_dir, use_utc
-from tessera.sources.files import read_csv
+from tessera.sources.quoted_csv import read_quoted_csv
 from tessera.sources.topics import Topic
 from tessera.streaming.replay import STEP_MILLIS, device_events, publish_events, replay, telemetry_events
 from tessera.streaming.sinks import AVAILABLE_NOW, Sink, run_to_end
@@ -32,7 +32,7 @@ DEVICE_TOPIC = "my-source-topic"
 
 def _lines(spark: SparkSession, readings_csv: str) -> DataFrame:
     use_utc(spark)
-    lines = read_csv(spark, readings_csv, multi_line=True)
+    lines = read_quoted_csv(spark, readings_csv)
     return lines.withColumn("line_no", parse_long("line_no"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.plans import files as FP
 from tessera.session import scratch_dir
 from tessera.sources.files import read_csv, write_csv
+from tessera.sources.quoted_csv import read_quoted_csv
 from tessera.sources.object_store import TemporaryCredentials, read_csv_from_store, s3a_options
 
 
@@ -65,3 +66,22 @@ def test_missing_object_store_connector_is_a_clear_error(spark):
     with pytest.raises(RuntimeError) as err:
         read_csv_from_store(spark, "s3a://example-bucket/movies.csv", creds)
     assert "hadoop-aws" in str(err.value) and "fake" not in str(err.value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_csv_is_read_by_many_tasks(spark, tmp_path, end):
+    fields = ['plain', '"two\nlines"', '""', "", '"say ""hi"",\n\nthen go"', '"\n' * 1 + 'x,y"', '"' + "long\n" * 300 + '"', "  padded  "]
+    for name, rows in (("a", 400), ("b", 3), ("c", 0)):
+        text = "".join(f"{name}{i},{fields[i * 7 % 8]},{fields[i % 8]}{end}" for i in range(rows))
+        (tmp_path / f"{name}.csv").write_text(f"id,first,second{end}{text}", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = read_csv(spark, str(tmp_path), multi_line=True)
+    want = sorted(map(str, whole.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+        got = read_quoted_csv(spark, str(tmp_path))
+        assert got.columns == whole.columns
+        assert sorted(map(str, got.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.json import decode_json
+from tessera.functions.json import decode_json, is_json_object
 from tessera.functions.time import epoch_year, seconds_to_timestamp
 from tessera.session import scratch_dir
 from tessera.sources.topics import Topic, publish, read_topic_table
@@ -52,3 +52,9 @@ def test_publishing_again_continues_the_offsets(spark):
     found = read_topic_table(spark, topic)
     assert found.count() == 24
     assert found.select("partition", "offset").distinct().count() == 24
+
+
+def test_text_around_an_object_is_no_object(spark):
+    texts = ['{"device":"a"},"end"]', '\x0b{"device":"a"}', '\x0c{"device":"a"}', '{"device":"a"} {"device":"b"}', ' \t\r\n{"device":"a"}\n']
+    rows = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r[0] for r in rows.select(is_json_object("value")).collect()] == [False, False, False, False, True]
