@@ -8,6 +8,8 @@ the skew before any join. The catalog is joined to one row per movie.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +124,11 @@ def weighted_ranking(movies: DataFrame, ratings: DataFrame, m: float = DEFAULT_P
     from the catalog keep null details; catalog movies without ratings are absent.
     """
     v = nan_to_null("rating")
-    sums = ratings.groupBy("movieId").agg(F.sum(v).alias("__sum"), F.count(v).alias("count"))
+    return weigh(movies, ratings.groupBy("movieId").agg(F.sum(v).alias("__sum"), F.count(v).alias("count")), m)
+
+
+def weigh(movies: DataFrame, sums: DataFrame, m: float = DEFAULT_PRIOR_WEIGHT) -> DataFrame:
+    """The ranking from every movie's sum (``__sum``) and ``count`` of ratings."""
     # C is the sum of all ratings over their number, taken from the per-movie
     # sums, so the subquery shares the per-movie aggregate instead of
     # scanning the ratings again.
@@ -180,6 +186,9 @@ def ratings_per_year(movies: DataFrame, ratings: DataFrame, after: int | None =
     while the catalog can be broadcast. ``after`` keeps the years strictly
     greater than it.
     """
+    if after is not None:
+        # The same bound on the stored column reaches the scan, which then skips files and row groups of earlier years.
+        ratings = ratings.where(F.col("timestamp") >= calendar.timegm((after + 1, 1, 1, 0, 0, 0)))
     per_movie_year = ratings.select("movieId", epoch_year("timestamp").alias("year")).groupBy("movieId", "year").count()
     if after is not None:
         per_movie_year = per_movie_year.where(F.col("year") > after)

@@ -6,6 +6,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over views named
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_year
 from tessera.operators import ratings as R
+from tessera.operators.deliveries import ranking, stored_counts, take_in
 from tessera.operators.taste import predict_latest, recommend
 from tessera.plans.tables import MOVIES, RATINGS, load
 from tessera.session import sql, use_utc
-from tessera.sources.files import csv_to_parquet
+from tessera.sources.files import csv_to_parquet, read_parquet
 from tessera.sources.object_store import TemporaryCredentials, read_csv_from_store
 
 
+RANKED = ["movieId", "title", "rating", "count", "weighted_mean"]
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
     return load(spark, data_dir, MOVIES), load(spark, data_dir, RATINGS)
@@ -314,3 +319,17 @@ def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten catalog movies for every user that they have not rated and are predicted to like best."""
     return recommend(*_inputs(spark, data_dir))
+
+
+def growing_movie_ranking(spark: SparkSession, movies: DataFrame, files: list[str], store: str) -> DataFrame:
+    """Take in files of new ratings one after the other, and return the ranking after each that was new.
+
+    ``store`` is the folder that keeps the counts from one run to the next. A file is known by its name; one that
+    has been taken in before is not read again and gives no rows.
+    """
+    use_utc(spark)
+    numbers = [take_in(spark, store, path.rstrip("/").rsplit("/", 1)[-1], read_parquet(spark, path)) for path in files]
+    states = [ranking(movies, stored_counts(spark, store, n)).withColumn("delivery", F.lit(n)) for n in numbers if n is not None]
+    if not states:
+        return ranking(movies, stored_counts(spark, store, 0)).select(F.lit(0).alias("delivery"), *RANKED)
+    return reduce(DataFrame.union, states).select("delivery", *RANKED)

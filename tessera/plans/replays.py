@@ -20,9 +20,9 @@ from tessera.plans import streams as S
 from tessera.schemas import READING_COLUMNS
 from tessera.session import cut_lineage, scratch_dir, use_utc
 from tessera.sources.quoted_csv import read_quoted_csv
-from tessera.sources.topics import Topic
-from tessera.streaming.replay import STEP_MILLIS, device_events, publish_events, replay, telemetry_events
-from tessera.streaming.sinks import AVAILABLE_NOW, Sink, run_to_end
+from tessera.sources.topics import Topic, publish_stream
+from tessera.streaming.replay import STEP_MILLIS, device_events, publish_events, replay, replay_stream, stop_after, telemetry_events, telemetry_message
+from tessera.streaming.sinks import AVAILABLE_NOW, EVERY_TWO_SECONDS, Sink, run_to_end
 
 # Start of the telemetry replays: 2026-03-02T00:00:00 UTC in epoch milliseconds.
 REPLAY_START_MILLIS = 1772409600000
@@ -80,6 +80,28 @@ def device_replay_millis(
     return events.select("seq", "ts", "device")
 
 
+def stream_replay(
+    spark: SparkSession,
+    readings: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    events_per_second: int = 100,
+    n: int | None = None,
+    trigger: dict[str, object] | None = EVERY_TWO_SECONDS,
+) -> StreamingQuery:
+    """Replay telemetry lines continuously as fresh JSON events, at a steady rate, in a loop in ``line_no`` order.
+
+    The job runs until it is stopped, or until it has published ``n`` events. On a file topic an event's offset
+    is its number. An event is stamped with the moment when it was due.
+    """
+    use_utc(spark)
+    fields = [c for c in READING_COLUMNS if c != "ts"]
+    events = replay_stream(readings.select("line_no", *fields), "line_no", events_per_second, n)
+    messages = events.select("seq", telemetry_message(F.col("event_time"), fields).alias("value"))
+    query = publish_stream(messages, topic, checkpoint, trigger=trigger, offset=F.col("seq"))
+    return query if n is None else stop_after(query, n, events_per_second)
+
+
 def replay_windowed_mean(spark: SparkSession, readings_csv: str, workdir: str | None = None, segments: int = 2,
                          partitions: int | None = None) -> DataFrame:
     """One pass of the telemetry replay through the windowed-mean stream job.

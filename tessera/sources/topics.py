@@ -94,10 +94,10 @@ def read_topic_stream(
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     if starting == "earliest":
-        return reader.parquet(topic.path).select(*RECORD_COLUMNS)
+        return _stored(reader.parquet(topic.path)).select(*RECORD_COLUMNS)
     if not marker_path:
         raise ValueError("reading a file topic from its latest records needs marker_path")
-    records = reader.parquet(topic.path).select(*RECORD_COLUMNS, "_metadata.file_path")
+    records = _stored(reader.parquet(topic.path)).select(*RECORD_COLUMNS, "file_path")
     return records.join(_files_at_start(spark, topic, marker_path), "file_path", "left_anti").select(*RECORD_COLUMNS)
 
 
@@ -106,7 +106,19 @@ def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.is_kafka:
         reader = spark.read.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", "earliest")
         return _kafka(reader.load)
-    return spark.read.schema(TOPIC_RECORD).parquet(topic.path).select(*RECORD_COLUMNS)
+    return spark.read.schema(TOPIC_RECORD).parquet(topic.path).transform(_stored).select(*RECORD_COLUMNS)
+
+
+def _stored(records: DataFrame) -> DataFrame:
+    """The records of a file topic with their files.
+
+    A stream cannot number what it publishes. Its records' offsets follow from the start of their micro-batch, in
+    milliseconds since 2020, and their place in the file, so within a partition they rise with gaps, and each
+    reader sees the same ones.
+    """
+    since = F.unix_millis("timestamp") - F.lit(1577836800000)
+    offset = F.coalesce("offset", since * F.lit(1 << 24) + F.col("_metadata.row_index"))
+    return records.select(*[offset.alias(c) if c == "offset" else F.col(c) for c in RECORD_COLUMNS], F.col("_metadata.file_path").alias("file_path"))
 
 
 def _files_at_start(spark: SparkSession, topic: Topic, marker_path: str) -> DataFrame:
@@ -185,11 +197,13 @@ def publish_stream(
     trigger: dict[str, object] | None = None,
     output_mode: str = "append",
     partitions: int | None = None,
+    offset: Column | None = None,
 ) -> StreamingQuery:
     """Publish a stream's ``value`` column as unkeyed messages; the checkpoint makes restarts resume.
 
     The Kafka sink delivers at least once. The file-topic sink is exactly once:
-    its commit log is the list of files readers see.
+    its commit log is the list of files readers see. Its records have the partition of their task and get their
+    offsets when they are read (see :func:`_stored`); or they are all in partition 0 with the given ``offset``.
     """
     v = F.col(value) if isinstance(value, str) else value
     if topic.is_kafka:
@@ -201,8 +215,8 @@ def publish_stream(
             F.lit(None).cast("binary").alias("key"),
             v.cast("binary").alias("value"),
             F.lit(topic.name).alias("topic"),
-            F.lit(0).alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"),
+            (F.spark_partition_id() if offset is None else F.lit(0)).alias("partition"),
+            (F.lit(None) if offset is None else offset).cast("bigint").alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )

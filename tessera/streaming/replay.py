@@ -9,14 +9,16 @@ the one numbering step with no join.
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.json import to_json_object
 from tessera.functions.time import millis_to_timestamp, stamp_iso
 from tessera.operators.sequence import dense_ordinal
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, written
 from tessera.sources.topics import Topic, publish
 
 # Replay defaults of the telemetry producers: 10 ms between events.
@@ -43,12 +45,45 @@ def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis:
     return events.drop("__k")
 
 
+def replay_stream(rows: DataFrame, order_col: str, events_per_second: int, n: int | None = None) -> DataFrame:
+    """An endless stream of the rows in a loop: ``seq`` from 0 on, and ``event_time``, when the event was due.
+
+    Event ``seq`` carries row ``seq mod N``. After a restart on its checkpoint the stream goes on where it was,
+    and first makes up for the events that were due meanwhile. With ``n`` it falls silent after so many events.
+    An empty table cannot be replayed. The rows are numbered once; each micro-batch reads them anew.
+    """
+    total = rows.count()
+    if total == 0:
+        raise ValueError("cannot replay an empty table")
+    numbered = written(dense_ordinal(rows, order_col, "__k"), "replay-lines")
+    ticks = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", int(events_per_second)).option("numPartitions", 1).load()
+    due = ticks.select(F.col("value").alias("seq"), F.col("timestamp").alias("event_time"), (F.col("value") % total).alias("__k"))
+    return (due if n is None else due.where(F.col("seq") < n)).join(numbered, "__k").drop("__k")
+
+
+def stop_after(query: StreamingQuery, events: int, events_per_second: int) -> StreamingQuery:
+    """Stop a replay once ``events`` have been published; re-raise its failure."""
+    while query.isActive:
+        progress = query.lastProgress
+        # The source counts the seconds that it has delivered.
+        if progress and int(progress.sources[0].endOffset or 0) * events_per_second >= events:
+            query.stop()
+        time.sleep(0.2)
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def telemetry_events(replayed: DataFrame, fields: list[str]) -> DataFrame:
     """Full telemetry events: ``seq`` and a JSON object of ``ts`` (ISO text) and the fields,
     every value a string, a null field written as the empty string."""
-    stamp = stamp_iso(millis_to_timestamp("event_millis")).alias("ts")
-    values = [stamp] + [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
-    return replayed.select("seq", "event_millis", to_json_object(values).alias("value"))
+    return replayed.select("seq", "event_millis", telemetry_message(millis_to_timestamp("event_millis"), fields).alias("value"))
+
+
+def telemetry_message(event_time: Column, fields: list[str]) -> Column:
+    """One telemetry event as a JSON object."""
+    values = [F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in fields]
+    return to_json_object([stamp_iso(event_time).alias("ts"), *values])
 
 
 def device_events(replayed: DataFrame, device: str = "device") -> DataFrame:

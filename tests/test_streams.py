@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.json import decode_json
-from tessera.plans import streams
+from tessera.plans import replays, streams
+from tessera.schemas import READING_COLUMNS
 from tessera.session import scratch_dir
 from tessera.sources.topics import Topic, publish, read_topic_table
 from tessera.streaming.latency import with_latency
@@ -159,3 +160,41 @@ def test_window_job_defaults_run_on_a_two_second_trigger_to_the_console(spark):
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_replay_goes_on_at_its_rate_after_a_restart(spark):
+    base = scratch_dir(spark, "steady-replay")
+    columns = ["ts", *[c for c in READING_COLUMNS if c != "ts"]]
+    lines = [(n, *[None if c == "light" else f"{c}{n}" for c in columns]) for n in (7, 3, 5)]
+    readings = spark.createDataFrame(lines, ", ".join(["line_no bigint", *[f"{c} string" for c in columns]]))
+    topic = Topic("source-events", path=f"{base}/topic")
+    begun = datetime.now(timezone.utc)
+    for n in (60, 200):
+        replays.stream_replay(spark, readings, topic, f"{base}/checkpoint", 50, n, {"processingTime": "500 milliseconds"})
+    records = sorted(read_topic_table(spark, topic).collect(), key=lambda r: r.offset)
+    assert [r.offset for r in records] == list(range(60)) + list(range(records[60].offset, 200))
+    events = [json.loads(r.value) for r in records]
+    assert [e["device"] for e in events] == [f"device{(3, 5, 7)[r.offset % 3]}" for r in records]
+    assert all(e["light"] == "" and list(e) == columns for e in events)
+    times = [datetime.fromisoformat(e["ts"] + "+00:00") for e in events]
+    assert times == sorted(times) and begun.timestamp() - 1 <= times[0].timestamp() and times[-1] <= datetime.now(timezone.utc)
+    assert 3.9 < (times[-1] - times[0]).total_seconds() * 199 / (199 - 0) < 4.2
+    with pytest.raises(ValueError):
+        replays.stream_replay(spark, readings.limit(0), topic, f"{base}/none")
+
+
+def test_totals_are_read_from_the_saved_state(spark):
+    base = scratch_dir(spark, "saved-totals")
+    source, target = Topic("in", path=f"{base}/in"), Topic("out", path=f"{base}/out")
+    offset = 0
+    for batch in (["a", "b", "a", None], ["a", None, "c"]):
+        append(spark, source, [(offset + i, json.dumps({"device": d})) for i, d in enumerate(batch)] + [(offset, "no JSON")], offset)
+        offset += 10
+        run_to_end(streams.device_total_count_stream(spark, source, target, f"{base}/ck", AVAILABLE_NOW, "earliest", partitions=3))
+        totals = {r.device: r.total_count for r in streams.current_device_totals(spark, f"{base}/ck").collect()}
+    assert totals == {"a": 3, "b": 1, "c": 1, None: 2}
+    # What a job publishes has a defined order: later batches have later offsets.
+    out = [(r.partition, r.offset, json.loads(r.value)) for r in read_topic_table(spark, target).collect()]
+    assert len({(p, o) for p, o, _ in out}) == len(out) == 7
+    of = lambda device: [v["total_count"] for _, _, v in sorted(out, key=lambda r: r[1]) if v["device"] == device]
+    assert of("a") == [1, 2, 3] and of(None) == [1, 2]
