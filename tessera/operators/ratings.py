@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import nan_to_null, parse_decimal, parse_long, strict
-from tessera.functions.time import epoch_year
+from tessera.functions.time import SECONDS_PER_DAY, epoch_year
 from tessera.session import cut_lineage
 
 # Prior weight of the Bayesian weighted mean: the number of "virtual" votes
@@ -217,6 +217,22 @@ def genre_year_trends(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return found.join(years, "year").select("genre", "year", "count", "avg_rating", (F.col("count") / F.col("of_year")).alias("share"))
 
 
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """How many of the users who began in one month rate in each later one: cohort, months_later, users, share.
+
+    Any row with a date between the years 1 and 9999 makes its user active in its UTC month.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / SECONDS_PER_DAY).try_cast("int"))
+    month = F.when(F.year(day).between(1, 9999), F.year(day) * 12 + F.month(day) - 1)
+    active = ratings.groupBy("userId").agg(F.collect_set(month).alias("months")).where(F.size("months") > 0)
+    began = F.array_min("months")
+    later = active.select(began.alias("began"), F.explode("months").alias("month"))
+    counted = later.groupBy("began", (F.col("month") - F.col("began")).alias("months_later")).agg(F.count("*").alias("users"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("users"))).over(Window.partitionBy("began"))
+    cohort = F.make_date(F.floor(F.col("began") / 12).cast("int"), F.col("began") % 12 + 1, F.lit(1))
+    return counted.select(cohort.alias("cohort"), "months_later", "users", (F.col("users") / size).alias("share"))
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest finite rating of each movie, the highest among equal times: userId, movieId, rating, timestamp."""
     finite = ratings.where(F.abs("rating") < float("inf"))

@@ -311,6 +311,22 @@ def yearly_movie_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_ratings(spark, data_dir, YEARLY_CHARTS)
 
 
+USER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT userId, date_trunc('month', to_timestamp(timestamp) AT TIME ZONE 'UTC')::DATE AS month
+  FROM ratings WHERE timestamp BETWEEN -62135596800 AND 253402300799),
+began AS (SELECT userId, min(month) AS cohort FROM active GROUP BY userId),
+sizes AS (SELECT cohort, count(*) AS n FROM began GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS users, count(*) / any_value(n) AS share
+FROM active JOIN began USING (userId) JOIN sizes USING (cohort) GROUP BY 1, 2
+"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who began to rate in a month, how many still do in each later month."""
+    return R.user_retention(_inputs(spark, data_dir)[1])
+
+
 def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating beside what the taste model predicts from all other ratings."""
     return predict_latest(_inputs(spark, data_dir)[1])

@@ -83,8 +83,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and continue from that table.
 
     Like :func:`cut_lineage`, but compressed, and later readers fetch only the
-    columns they use. The table stays in place, since the result is read lazily.
+    columns they use. Each partition fills one file. The table stays in place, since the result is read lazily.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", 0).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

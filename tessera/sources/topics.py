@@ -90,7 +90,7 @@ def read_topic_stream(
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return _kafka(reader.load)
-    reader = spark.readStream.schema(TOPIC_RECORD)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     if starting == "earliest":
@@ -106,7 +106,8 @@ def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.is_kafka:
         reader = spark.read.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", "earliest")
         return _kafka(reader.load)
-    return spark.read.schema(TOPIC_RECORD).parquet(topic.path).transform(_stored).select(*RECORD_COLUMNS)
+    reader = spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
+    return reader.parquet(topic.path).transform(_stored).select(*RECORD_COLUMNS)
 
 
 def _stored(records: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def _files_at_start(spark: SparkSession, topic: Topic, marker_path: str) -> Data
     try:
         return spark.read.parquet(marker_path)
     except AnalysisException:  # the first start
-        files = spark.read.schema(TOPIC_RECORD).parquet(topic.path).select("_metadata.file_path").distinct()
+        reader = spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
+        files = reader.parquet(topic.path).select("_metadata.file_path").distinct()
         # An attempt that was cut short may have left the folder without a complete list.
         files.write.mode("append").parquet(marker_path)
         return spark.read.parquet(marker_path)
@@ -189,6 +191,19 @@ def _continue_offsets(records: DataFrame, topic: Topic) -> DataFrame:
     return records.join(ends, "partition", "left").withColumn("offset", moved).select(*RECORD_COLUMNS)
 
 
+def unnumbered_records(df: DataFrame, topic: Topic, value: Column, offset: Column | None = None) -> DataFrame:
+    """Records of a file topic whose offsets follow from their micro-batch when they are read, unless given."""
+    return df.select(
+        F.lit(None).cast("binary").alias("key"),
+        value.cast("binary").alias("value"),
+        F.lit(topic.name).alias("topic"),
+        (F.spark_partition_id() if offset is None else F.lit(0)).alias("partition"),
+        (F.lit(None) if offset is None else offset).cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def publish_stream(
     sdf: DataFrame,
     topic: Topic,
@@ -211,15 +226,7 @@ def publish_stream(
             **{"kafka.bootstrap.servers": topic.servers or "", "topic": topic.name}
         ).options(**topic.options)
     else:
-        records = sdf.select(
-            F.lit(None).cast("binary").alias("key"),
-            v.cast("binary").alias("value"),
-            F.lit(topic.name).alias("topic"),
-            (F.spark_partition_id() if offset is None else F.lit(0)).alias("partition"),
-            (F.lit(None) if offset is None else offset).cast("bigint").alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
+        records = unnumbered_records(sdf, topic, v, offset)
         writer = records.writeStream.format("parquet").option("path", topic.path)
     writer = writer.option("checkpointLocation", checkpoint).outputMode(output_mode)
     return launch(writer, sdf.sparkSession, trigger, partitions, _kafka if topic.is_kafka else None)

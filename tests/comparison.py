@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -29,6 +30,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, date):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
