@@ -1,7 +1,8 @@
 """License notices in documents, by an exact set-similarity join with templates.
 
-A window of a text, as long as a template, matches if it contains at least a given share of the template's
-distinct words. The join finds every such window without looking at the others:
+A window of a text matches if it contains at least a given share of a template's distinct words. It is as long as
+the template, or up to ``SLACK`` longer where words were put in between. The join finds every such window without
+looking at the others:
 
 * Words are ordered by how often they occur in all documents. If a window may lack ``m`` words of a
   template, it has one of the template's ``m + 1`` rarest (its prefix), so only places near those are tried.
@@ -44,10 +45,17 @@ NOTICES = (
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike license"),
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    Template("gnu", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    Template("epl-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 )
 #: Most words that all templates may have together, since every task holds them.
 MAX_TEMPLATE_WORDS = 1_000_000
 
+#: Share of a template's length by which a window may be longer.
+SLACK = 0.4
+
 PLACE = "struct<label:string,start:bigint,end:bigint,containment:double,exact:boolean>"
 ARROW_PLACE = pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64(), "exact": pa.bool_()})
 
@@ -72,10 +80,11 @@ class TemplateIndex:
         """Every stretch of the text that matches: of overlapping windows of one template the best is given,
         but each exact occurrence of its words in order is given too. What lies directly before a chosen window
         is tried again without the words that they share."""
-        tries = defaultdict(set)
+        tries, rare = defaultdict(set), defaultdict(list)
         for at, word in enumerate(words):
             if word in self.by_word:
                 for entry in self.by_word[word]:
+                    rare[entry].append(at)
                     length = len(self.entries[entry][1])
                     tries[entry].update(range(max(0, at - length + 1), at + 1))
         found = []
@@ -109,10 +118,44 @@ class TemplateIndex:
                     chosen.append(best)
                     right = best[2]
                 left = place[3]
+            chosen += self._stretched(entry, words, rare[entry], sorted(place[2:] for place in chosen))
             found += [{"label": label, "start": start, "end": end, "containment": -share, "exact": not other} for other, share, start, end in chosen]
         return sorted(found, key=lambda p: (p["start"], p["label"]))
 
 
+    def _stretched(self, entry: int, words: list[bytes], rare: list[int], taken: list[tuple[int, int]]) -> list[tuple[bool, float, int, int]]:
+        """Windows with words put in between, around the rare words and clear of the places ``taken``."""
+        _, template, rank, needed = self.entries[entry]
+        longest = len(template) + int(len(template) * SLACK)
+        found: list[tuple[bool, float, int, int]] = []
+        held: dict[bytes, int] = {}  # the template's words in the window, each at its last position, oldest first
+        ready, at, passed = False, 0, 0
+
+        def close() -> None:
+            if ready:
+                found.append((True, -len(held) / len(rank), min(held.values()), max(held.values()) + 1))
+            held.clear()
+
+        for place in rare:
+            for at in range(max(at, place - longest + 1), min(place + longest, len(words))):
+                while passed < len(taken) and taken[passed][1] <= at:
+                    passed += 1
+                inside = passed < len(taken) and taken[passed][0] <= at
+                if inside or (ready and (words[at] in held or at - next(iter(held.values())) >= longest)):
+                    close()
+                    ready = False
+                if inside or words[at] not in rank:
+                    continue
+                held.pop(words[at], None)
+                held[words[at]] = at
+                while at - next(iter(held.values())) >= longest or (passed and next(iter(held.values())) < taken[passed - 1][1]):
+                    del held[next(iter(held))]
+                ready = len(held) >= needed
+            at = max(at, min(place + longest, len(words)))
+        close()
+        return found
+
+
 def word_frequencies(documents: DataFrame, templates: tuple[Template, ...]) -> dict[bytes, int]:
     """How often each word of the templates occurs in all documents."""
     wanted = frozenset(w for t in templates for w in LETTERS.findall(t.text.encode().lower()))
