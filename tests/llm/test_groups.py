@@ -104,3 +104,13 @@ def test_mix_comes_near_its_targets(spark):
     for row in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
         assert row.target - 100 < row.taken <= row.target + 1e-6
     assert mixed.exceptAll(add_copies(sizes, plan_mix(sizes, weights, share=1.1))).count() == 0
+
+
+def test_only_documents_with_words_of_the_benchmark_are_joined(spark):
+    documents = spark.createDataFrame([(1, "one two three four"), (2, "nothing of it"), (3, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([("a", "two three four")], "item_id string, text string")
+    found = find_passages(documents, benchmark)
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"], len(r.spans)) for r in found.collect()) == [(1, 4, 3, ["a"], 1), (2, 3, 0, [], 0), (3, 0, 0, [], 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    join = plan[plan.index("Join LeftOuter") :]
+    assert "(size(found" in join[: join.index("Relation")]
