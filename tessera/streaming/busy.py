@@ -46,8 +46,11 @@ def publish_running_count(
     def count(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         cut = scratch_dir(spark, "busy-ranges")
-        in_ranges(batch, key, order_by).write.option("maxRecordsPerFile", 0).parquet(cut)
-        ranges = spark.read.schema(f"{_ddl(batch)}, __range int").parquet(cut)
+        # Cutting the ranges reads the rows twice, so they are written before.
+        batch.write.parquet(f"{cut}/rows")
+        rows = spark.read.schema(_ddl(batch)).parquet(f"{cut}/rows")
+        in_ranges(rows, key, order_by).write.option("maxRecordsPerFile", 0).parquet(f"{cut}/ranges")
+        ranges = spark.read.schema(f"{_ddl(batch)}, __range int").parquet(f"{cut}/ranges")
         before = _totals(spark, store, number, key, batch)
         messages = count_ranges(ranges, key, name, before).select(value.alias("value"))
         if target.is_kafka:
