@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.json import decode_json, is_json_object
+from tessera.functions.json import PLAIN_OBJECT, decode_json, is_json_object
 from tessera.functions.time import epoch_year, seconds_to_timestamp
 from tessera.session import scratch_dir
 from tessera.sources.topics import Topic, publish, read_topic_table
@@ -58,3 +58,16 @@ def test_text_around_an_object_is_no_object(spark):
     texts = ['{"device":"a"},"end"]', '\x0b{"device":"a"}', '\x0c{"device":"a"}', '{"device":"a"} {"device":"b"}', ' \t\r\n{"device":"a"}\n']
     rows = spark.createDataFrame([(t,) for t in texts], "value string")
     assert [r[0] for r in rows.select(is_json_object("value")).collect()] == [False, False, False, False, True]
+
+
+# Made up: objects without nested values, and text that only resembles them.
+PLAIN = ['{"ts": 1772409600925, "device": "a"}', ' {"ts":-0.5,"on":true,"off":false,"none":null}\n', '{"a": 1, "a": "\u00e9"}', "{" + ",".join(f'"f{i}": {i}' for i in range(50_000)) + "}"]
+NOT_PLAIN = ['{"a": 01}', '{"a": "b\n"}', '{"a": "\\x"}', '{"a": 1,}', '{"a" 1}', '{"a": nul}', '{"a": 1.}', "{'a': 1}", '{"a": 1}\x00', *BROKEN]
+
+
+def test_plain_objects_are_known_by_their_form(spark):
+    rows = spark.createDataFrame([(v,) for v in PLAIN + NOT_PLAIN], "value string")
+    found = rows.select(F.coalesce(F.col("value").rlike(PLAIN_OBJECT), F.lit(False)).alias("plain"), is_json_object("value").alias("ok")).collect()
+    assert [tuple(r) for r in found] == [(True, True)] * len(PLAIN) + [(False, False)] * len(NOT_PLAIN)
+    other = spark.createDataFrame([('{"a": {"b": [1]}, "c": "\\n", "d": 1e5}',), ("{}",)], "value string")
+    assert [r[0] for r in other.select(is_json_object("value")).collect()] == [True, True]
