@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from tessera.plans import replays, streams
 from tessera.schemas import READING_COLUMNS
 from tessera.session import scratch_dir
 from tessera.sources.topics import Topic, publish, read_topic_table
+from tessera.streaming.counter import _in_order, running_count_stream
 from tessera.streaming.latency import with_latency
 from tessera.streaming.replay import device_events, replay
-from tessera.streaming.sinks import AVAILABLE_NOW, Sink, run_to_end
+from tessera.streaming.sinks import AVAILABLE_NOW, Sink, run_to_end, start
 
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -198,3 +200,20 @@ def test_totals_are_read_from_the_saved_state(spark):
     assert len({(p, o) for p, o, _ in out}) == len(out) == 7
     of = lambda device: [v["total_count"] for _, _, v in sorted(out, key=lambda r: r[1]) if v["device"] == device]
     assert of("a") == [1, 2, 3] and of(None) == [1, 2]
+
+
+def test_a_running_count_keeps_large_numbers_and_takes_rows_in_order(spark):
+    base = scratch_dir(spark, "count-exact")
+    rows = [("a", 2, 9007199254740993), ("a", 1, None), ("a", None, 5), (None, 1, 7)]
+    spark.createDataFrame(rows, "device string, place bigint, ts bigint").coalesce(1).write.parquet(f"{base}/in")
+    stream = spark.readStream.schema("device string, place bigint, ts bigint").parquet(f"{base}/in")
+    counted = running_count_stream(stream, "device", ["place"], "n", output=["ts", "device"])
+    run_to_end(start(counted, Sink("parquet", path=f"{base}/out"), f"{base}/checkpoint", AVAILABLE_NOW, partitions=1))
+    found = {tuple(r) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert found == {(5, "a", 1), (None, "a", 2), (9007199254740993, "a", 3), (7, None, 1)}
+
+
+def test_numbers_are_put_in_order_without_pandas_sorting(monkeypatch):
+    rows = pd.DataFrame({"time": [2, 1, 1], "offset": [0, 9, 3], "name": ["c", "b", "a"]})
+    monkeypatch.delattr(pd.DataFrame, "sort_values")
+    assert _in_order(rows, ["time", "offset"])["name"].tolist() == ["a", "b", "c"]
