@@ -33,3 +33,11 @@ def test_cut_lineage_keeps_rows_and_reads_from_the_copy(spark):
     copy = cut_lineage(df)
     assert sorted(copy.collect()) == sorted(df.collect())
     assert "Range" not in copy._jdf.queryExecution().executedPlan().toString()
+
+
+def test_written_tables_take_little_disk(spark):
+    from tessera.session import written
+
+    table = written(spark.range(10).selectExpr("cast(id AS string) AS text"), "small")
+    assert all(path.endswith(".zstd.parquet") for path in table.inputFiles())
+    assert table.count() == 10
