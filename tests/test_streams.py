@@ -15,7 +15,7 @@ from tessera.plans import replays, streams
 from tessera.schemas import READING_COLUMNS
 from tessera.session import scratch_dir
 from tessera.sources.topics import Topic, publish, read_topic_table
-from tessera.streaming.counter import _in_order, running_count_stream
+from tessera.streaming.counter import _counter, _in_order, running_count_stream
 from tessera.streaming.latency import with_latency
 from tessera.streaming.replay import device_events, replay
 from tessera.streaming.sinks import AVAILABLE_NOW, Sink, run_to_end, start
@@ -217,3 +217,24 @@ def test_numbers_are_put_in_order_without_pandas_sorting(monkeypatch):
     rows = pd.DataFrame({"time": [2, 1, 1], "offset": [0, 9, 3], "name": ["c", "b", "a"]})
     monkeypatch.delattr(pd.DataFrame, "sort_values")
     assert _in_order(rows, ["time", "offset"])["name"].tolist() == ["a", "b", "c"]
+
+
+class SavedCount:
+    """The count of one key, as a stream keeps it between micro-batches."""
+
+    exists, get = True, (5,)
+
+    def update(self, value):
+        self.get = value
+
+
+def test_counted_rows_leave_python_packed():
+    rows = pd.DataFrame({"device": "a", "ts": range(25_000, 0, -1), "no_ts": False, "place": range(25_000, 0, -1)})
+    rows.loc[0, "no_ts"] = True  # the last one in order
+    state = SavedCount()
+    plain = pd.concat(_counter([], {})(("a",), iter([rows[:20_000], rows[20_000:]]), state))
+    assert plain.values.tolist() == [["a", 5, 10_000], ["a", 10_005, 10_000], ["a", 20_005, 5_000]]
+    assert state.get == (25_005,)
+    timed = pd.concat(_counter(["place"], {"ts": "no_ts"})(("a",), iter([rows]), state))
+    assert timed["__before"].tolist() == [25_005, 35_005, 45_005]
+    assert [t for part in timed["ts"] for t in part] == [*range(1, 25_000), None]
