@@ -238,3 +238,18 @@ def test_counted_rows_leave_python_packed():
     timed = pd.concat(_counter(["place"], {"ts": "no_ts"})(("a",), iter([rows]), state))
     assert timed["__before"].tolist() == [25_005, 35_005, 45_005]
     assert [t for part in timed["ts"] for t in part] == [*range(1, 25_000), None]
+
+
+def test_a_running_count_carries_columns_of_any_type(spark):
+    base = scratch_dir(spark, "count-types")
+    schema = "device bigint, place timestamp, at timestamp, name string, size double"
+    rows = spark.sql("""SELECT * FROM VALUES
+        (9007199254740993, timestamp'2024-01-01 00:00:02', timestamp'1500-01-01 00:00:00.000001', 'x', 0.5D),
+        (9007199254740993, timestamp'2024-01-01 00:00:01', NULL, NULL, NULL),
+        (1, NULL, timestamp'2024-01-01 00:00:00', 'y', 1.5D) AS t(device, place, at, name, size)""")
+    rows.coalesce(1).write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{base}/in")
+    counted = running_count_stream(stream, "device", ["place"], "n", output=["at", "name", "size", "device"])
+    run_to_end(start(counted, Sink("parquet", path=f"{base}/out"), f"{base}/checkpoint", AVAILABLE_NOW, partitions=1))
+    found = {tuple(r) for r in spark.read.parquet(f"{base}/out").select(F.col("at").cast("string"), "name", "size", "device", "n").collect()}
+    assert found == {("1500-01-01 00:00:00.000001", "x", 0.5, 9007199254740993, 2), (None, None, None, 9007199254740993, 1), ("2024-01-01 00:00:00", "y", 1.5, 1, 1)}
