similar_movies: tasks follow from the number of pairs, so counting them no longer spills

Symptom: On 42,335,600 ratings (257 million pairs of liked movies), similar_movies spilled 2474 MB to disk, for 0.3 GB of input.
Evidence: All of it came from the stage that pairs each user's likes and counts the pairs. Its tasks were sized by the likes they read, not by the pairs they make, and each pair was counted under four numbers instead of two. A task held up to 772 MB.
Fix: The number of pairing tasks follows from the number of pairs, and a user with very many likes is dealt among several tasks. Pairs are counted by the two movie ids alone; the movies' numbers of users join the pairs that are left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1023 -> 846 s, shuffle 4.15 -> 3.86 GB, spill 2.70 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 1153 -> 373 MB; at 6 GB of input CPU 4955 -> 3434 s, shuffle 25.03 -> 23.63 GB, spill 17.08 -> 0.06 GB, read 1.95 -> 1.95 GB, longest task 117 -> 11 s, peak JVM execution memory of a task 3154 -> 873 MB; with hot keys, at 1 GB of input CPU 1626 -> 1103 s, shuffle 6.99 -> 5.03 GB, spill 4.21 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 814 -> 9 s, peak JVM execution memory of a task 3725 -> 1342 MB.

@@ -20,6 +20,9 @@ from tessera.session import cut_lineage
 # Prior weight of the Bayesian weighted mean: the number of "virtual" votes
 # at the global mean added to every movie.
 DEFAULT_PRIOR_WEIGHT = 25000
+# Pairs of a user's likes, in either order, that one task makes, about. Up to half
+# as many are counted at once, at about 100 bytes of the task's memory each.
+PAIRED_AT_ONCE = 4_000_000
 
 
 def clean_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
@@ -244,17 +247,32 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, n: int = 10, liked: fl
     """For every catalog movie, the ``n`` that most of the same users like, by the share of users who like both.
 
     Movies with fewer than ``least_common`` users can't reach that number with any other, so they are left out
-    before users' movies are paired.
+    before users' movies are paired. Pairs are counted without the movies' numbers of users, which join those that are left.
     """
     likes = current_ratings(ratings).where(F.col("rating") >= liked).join(movies.select("movieId"), "movieId", "left_semi")
     fans = likes.groupBy("movieId").agg(F.count("userId").alias("fans")).where(F.col("fans") >= least_common)
-    likes = cut_lineage(likes.select("userId", "movieId").join(fans, "movieId"))
-    one, other = (likes.select("userId", F.col("movieId").alias(f"{side}_id"), F.col("fans").alias(f"{side}_fans")) for side in "ab")
-    both = one.join(other, "userId").where(F.col("a_id") < F.col("b_id")).groupBy("a_id", "b_id", "a_fans", "b_fans")
-    pairs = both.agg(F.count("userId").alias("common")).where(F.col("common") >= least_common)
+    own = F.count("movieId").over(Window.partitionBy("userId"))
+    likes = cut_lineage(likes.select("userId", "movieId").join(fans, "movieId").withColumn("own", own))
+    pairs = liked_together(likes).groupBy("a_id", "b_id").agg(F.count("userId").alias("common")).where(F.col("common") >= least_common)
+    for side in "ab":
+        pairs = pairs.join(likes.groupBy(F.col("movieId").alias(f"{side}_id")).agg(F.max("fans").alias(f"{side}_fans")), f"{side}_id")
     share = F.col("common") / (F.col("a_fans") + F.col("b_fans") - F.col("common"))
     directions = F.array(*[F.struct(F.col(x).alias("movieId"), F.col(y).alias("similar_id")) for x, y in (("a_id", "b_id"), ("b_id", "a_id"))])
     ranked = Window.partitionBy("movieId").orderBy(F.desc("similarity"), F.desc("common"), "similar_id")
     placed = pairs.select("common", share.alias("similarity"), F.inline(directions)).withColumn("place", F.row_number().over(ranked).cast("bigint"))
     titles = movies.select(F.col("movieId").alias("similar_id"), F.col("title").alias("similar_title"))
     return placed.where(F.col("place") <= n).join(titles, "similar_id").select("movieId", "place", "similar_id", "similar_title", "common", "similarity")
+
+
+def liked_together(likes: DataFrame, at_once: int = PAIRED_AT_ONCE) -> DataFrame:
+    """Every two movies that a user likes, once: userId, a_id, b_id. In ``likes``, ``own`` is how many the user likes.
+
+    The number of tasks follows from the number of pairs, which grows faster than the likes. A user with more than
+    ``at_once`` pairs has their movies dealt into blocks, each of which is paired with all of them in a task of its own.
+    """
+    tasks = (likes.agg(F.sum("own")).first()[0] or 0) // at_once + 1
+    blocks = F.floor(F.col("own") * F.col("own") / at_once) + 1
+    one = likes.select("userId", F.pmod(F.xxhash64("movieId"), blocks).alias("block"), F.col("movieId").alias("a_id"))
+    other = likes.select("userId", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), F.col("movieId").alias("b_id"))
+    key = ["userId", "block"]
+    return one.repartition(tasks, *key).join(other.repartition(tasks, *key), key).where(F.col("a_id") < F.col("b_id")).drop("block")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.archive import archive_telemetry
 from tessera.operators.devices import device_health, sensor_alerts
-from tessera.operators.ratings import genre_year_trends, similar_movies
+from tessera.operators.ratings import genre_year_trends, liked_together, similar_movies
 from tessera.plans import movies as M
 from tessera.plans import telemetry as T
 from tessera.schemas import READING_COLUMNS
@@ -53,6 +54,15 @@ def test_similar_movies_need_common_users(spark):
     assert got == {(1, 1, 2, "2", 5, 5 / 6), (2, 1, 1, "1", 5, 5 / 6)}
 
 
+def test_pairs_of_a_user_with_many_likes_are_made_by_many_tasks(spark):
+    own = {1: 200, 2: 3, 3: 1, None: 4}
+    likes = spark.createDataFrame([(u, m, n) for u, n in own.items() for m in range(n)], "userId long, movieId long, own long")
+    pairs = liked_together(likes, at_once=1000).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(zip(pairs.userId, pairs.a_id, pairs.b_id)) == [(u, a, b) for u in (1, 2) for a, b in combinations(range(own[u]), 2)]
+    assert pairs.groupby("task").size().max() < len(pairs) / 4
+    assert liked_together(likes.where("userId > 3"), at_once=1000).isEmpty()
+
+
 def lines(spark, rows):
     """Telemetry lines of (ts, device, temp), with all other columns null."""
     full = [(i, *(dict(zip(("ts", "device", "temp"), r)).get(c) for c in READING_COLUMNS)) for i, r in enumerate(rows)]
