@@ -36,8 +36,11 @@ def _lines(spark: SparkSession, readings_csv: str) -> DataFrame:
     return lines.withColumn("line_no", parse_long("line_no"))
 
 
-def _replayed(spark: SparkSession, readings_csv: str, passes: int, n: int | None, start_millis: int, step_millis: int) -> DataFrame:
-    return replay(_lines(spark, readings_csv), "line_no", n, start_millis, step_millis, passes=passes)
+def _replayed(spark: SparkSession, readings_csv: str, passes: int, n: int | None, start_millis: int, step_millis: int,
+              fields: list[str] | None = None) -> DataFrame:
+    """The replayed lines, with only these ``fields`` if given, since lines are written once while they are numbered."""
+    lines = _lines(spark, readings_csv)
+    return replay(lines.select("line_no", *fields) if fields else lines, "line_no", n, start_millis, step_millis, passes=passes)
 
 
 def telemetry_replay_iso(
@@ -132,22 +135,22 @@ def replay_count_latency(spark: SparkSession, readings_csv: str, workdir: str |
     base = workdir or scratch_dir(spark, "replay-latency")
     source = Topic(DEVICE_TOPIC, path=f"{base}/topic")
     counts = Topic("my-sink-topic", path=f"{base}/counts")
-    replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS)
+    replayed = _replayed(spark, readings_csv, 1, None, REPLAY_START_MILLIS, STEP_MILLIS, ["device"])
     events = cut_lineage(device_events(replayed).withColumn("event_millis", F.col("ts")))
-    total = events.count()
-    _publish_and_run(events, source, to_json_object(["ts", "device"]), segments,
-                     lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, "earliest", partitions=partitions))
+    total = _publish_and_run(events, source, to_json_object(["ts", "device"]), segments,
+                             lambda: S.device_count_stream(spark, source, counts, f"{base}/count-checkpoint", AVAILABLE_NOW, "earliest", partitions=partitions))
     clock = REPLAY_START_MILLIS + STEP_MILLIS * total
     sink = Sink("parquet", path=f"{base}/latency")
     run_to_end(S.device_count_latency(spark, counts, f"{base}/latency-checkpoint", sink, clock, AVAILABLE_NOW, "earliest", partitions=partitions))
     return spark.read.parquet(sink.path).select("device", "device_count", "ts", "latency")
 
 
-def _publish_and_run(events: DataFrame, topic: Topic, value: Column, segments: int, run: Callable[[], StreamingQuery]) -> None:
-    """Publish the events in ``segments`` successive appends, running the stream job after each."""
-    bounds = events.agg(F.min("seq"), F.max("seq")).first()
+def _publish_and_run(events: DataFrame, topic: Topic, value: Column, segments: int, run: Callable[[], StreamingQuery]) -> int:
+    """Publish the events in ``segments`` successive appends, running the stream job after each. Returns their number."""
+    bounds = events.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
     lo, hi = int(bounds[0]), int(bounds[1])
     width = max(1, math.ceil((hi - lo + 1) / segments))
     for begin in range(lo, hi + 1, width):
         publish_events(events.where((F.col("seq") >= begin) & (F.col("seq") < begin + width)), topic, value)
         run_to_end(run())
+    return bounds[2]

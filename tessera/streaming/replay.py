@@ -32,15 +32,20 @@ def replay(rows: DataFrame, order_col: str, n: int | None = None, start_millis:
     ``n`` defaults to ``passes`` passes over the table (``passes * N`` events).
     An empty table cannot be replayed.
     """
-    total = rows.count()
-    if total == 0:
+    # A single pass needs no number of rows, so they are not read to be counted.
+    once = n is None and passes == 1
+    total = None if once else rows.count()
+    if total == 0 or (once and rows.isEmpty()):
         raise ValueError("cannot replay an empty table")
-    n = passes * total if n is None else int(n)
-    loops = max(1, math.ceil(n / total))
     numbered = dense_ordinal(rows, order_col, "__k")
-    events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
-    seq = F.col("__k") + F.col("__loop") * F.lit(total)
-    events = events.withColumn("seq", seq.cast("bigint")).where(F.col("seq") < n).drop("__loop")
+    if once:
+        events = numbered.withColumn("seq", F.col("__k").cast("bigint"))
+    else:
+        n = passes * total if n is None else int(n)
+        loops = max(1, math.ceil(n / total))
+        events = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(loops - 1))).alias("__loop"))
+        seq = F.col("__k") + F.col("__loop") * F.lit(total)
+        events = events.withColumn("seq", seq.cast("bigint")).where(F.col("seq") < n).drop("__loop")
     events = events.withColumn("event_millis", (F.lit(int(start_millis)) + F.lit(int(step_millis)) * F.col("seq")).cast("bigint"))
     return events.drop("__k")
 

@@ -3,6 +3,7 @@ replay and latency, and starting from the latest offsets."""
 
 from __future__ import annotations
 
+import glob
 import json
 from datetime import datetime, timezone
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions.json import decode_json
 from tessera.plans import replays, streams
 from tessera.schemas import READING_COLUMNS
-from tessera.session import scratch_dir
+from tessera.session import checkpoint_root, scratch_dir
+from tessera.sources.files import write_csv
 from tessera.sources.topics import Topic, publish, read_topic_table
 from tessera.streaming.counter import _counter, _in_order, running_count_stream
 from tessera.streaming.latency import with_latency
@@ -121,6 +123,24 @@ def test_second_publish_with_defaults_is_new_to_a_stream_from_latest(spark):
     assert sorted(r.device for r in spark.read.parquet(sink.path).collect()) == ["new"] * 12 + ["newer"] * 3
 
 
+def test_latency_replay_writes_only_the_fields_it_publishes(spark):
+    base, ranges = scratch_dir(spark, "narrow-replay"), f"{checkpoint_root(spark)}/ranges-*"
+    found = [(2, "b", "1"), (None, "c", "2"), (1, "a", "3"), (3, None, "4"), (4, "a", "5"), (4, "a", "5")]
+    write_csv(spark.createDataFrame(found, "line_no long, device string, temp string"), f"{base}/lines")
+    before = set(glob.glob(ranges))
+    got = replays.replay_count_latency(spark, f"{base}/lines", partitions=2).orderBy("ts").collect()
+    assert [(r.device, r.device_count, r.latency) for r in got] == [("c", 1, 60), ("a", 1, 50), ("b", 1, 40), ("", 1, 30), ("a", 2, 20), ("a", 3, 10)]
+    assert [spark.read.parquet(p).columns for p in set(glob.glob(ranges)) - before] == [["line_no", "device", "__range"]]
+
+
+def test_single_pass_is_replayed_without_counting_the_rows(spark):
+    lines = spark.createDataFrame([(3, "c"), (1, "a"), (2, None)], "line_no long, device string")
+    lines.count = None  # so that counting them would fail
+    assert [tuple(r) for r in device_events(replay(lines, "line_no", start_millis=5)).orderBy("seq").collect()] == [(0, 5, "a"), (1, 15, ""), (2, 25, "c")]
+    with pytest.raises(ValueError):
+        replay(lines.limit(0), "line_no")
+
+
 def test_replay_many_passes(spark):
     lines = spark.createDataFrame([(1, "a"), (2, "b")], "line_no long, device string")
     many = 2051
