similar_movies: tasks fill evenly when one user has very many likes

Symptom: One user who likes 8,000 movies, among 4,241,560 ratings, made a task of similar_movies hold 642 MB and spill 73 MB.
Evidence: The user's movies are dealt into blocks, each as large as a task should be. Several blocks met in the same task.
Fix: Blocks are a quarter of that size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1023 -> 846 s, shuffle 4.15 -> 3.86 GB, spill 2.70 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 1153 -> 373 MB; at 6 GB of input CPU 4955 -> 3434 s, shuffle 25.03 -> 23.63 GB, spill 17.08 -> 0.06 GB, read 1.95 -> 1.95 GB, longest task 117 -> 11 s, peak JVM execution memory of a task 3154 -> 873 MB; with hot keys, at 1 GB of input CPU 1626 -> 1103 s, shuffle 6.99 -> 5.03 GB, spill 4.21 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 814 -> 9 s, peak JVM execution memory of a task 3725 -> 1342 MB.

@@ -267,11 +267,12 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, n: int = 10, liked: fl
 def liked_together(likes: DataFrame, at_once: int = PAIRED_AT_ONCE) -> DataFrame:
     """Every two movies that a user likes, once: userId, a_id, b_id. In ``likes``, ``own`` is how many the user likes.
 
-    The number of tasks follows from the number of pairs, which grows faster than the likes. A user with more than
-    ``at_once`` pairs has their movies dealt into blocks, each of which is paired with all of them in a task of its own.
+    The number of tasks follows from the number of pairs, which grows faster than the likes. A user with very many
+    pairs has their movies dealt into blocks, each of which is paired with all of them. A block makes a quarter of
+    ``at_once`` pairs, so that tasks which happen to get several blocks still stay near that number.
     """
     tasks = (likes.agg(F.sum("own")).first()[0] or 0) // at_once + 1
-    blocks = F.floor(F.col("own") * F.col("own") / at_once) + 1
+    blocks = F.floor(4 * F.col("own") * F.col("own") / at_once) + 1
     one = likes.select("userId", F.pmod(F.xxhash64("movieId"), blocks).alias("block"), F.col("movieId").alias("a_id"))
     other = likes.select("userId", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), F.col("movieId").alias("b_id"))
     key = ["userId", "block"]

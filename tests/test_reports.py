@@ -59,7 +59,7 @@ def test_pairs_of_a_user_with_many_likes_are_made_by_many_tasks(spark):
     likes = spark.createDataFrame([(u, m, n) for u, n in own.items() for m in range(n)], "userId long, movieId long, own long")
     pairs = liked_together(likes, at_once=1000).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(zip(pairs.userId, pairs.a_id, pairs.b_id)) == [(u, a, b) for u in (1, 2) for a, b in combinations(range(own[u]), 2)]
-    assert pairs.groupby("task").size().max() < len(pairs) / 4
+    assert pairs.groupby("task").size().max() < 2000
     assert liked_together(likes.where("userId > 3"), at_once=1000).isEmpty()
 
 
