similar_movies: likes are shuffled once before they are paired, not twice

Symptom: On small tables similar_movies took about a tenth more CPU since the number of pairing tasks follows from the number of pairs.
Evidence: Where that number was below the session's shuffle partitions, Spark shuffled the likes a second time to reach its setting: two more stages of 200 tasks each on 423,299 ratings.
Fix: There are at least as many pairing tasks as the session has shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1023 -> 846 s, shuffle 4.15 -> 3.86 GB, spill 2.70 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 1153 -> 373 MB; at 6 GB of input CPU 4955 -> 3434 s, shuffle 25.03 -> 23.63 GB, spill 17.08 -> 0.06 GB, read 1.95 -> 1.95 GB, longest task 117 -> 11 s, peak JVM execution memory of a task 3154 -> 873 MB; with hot keys, at 1 GB of input CPU 1626 -> 1103 s, shuffle 6.99 -> 5.03 GB, spill 4.21 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 814 -> 9 s, peak JVM execution memory of a task 3725 -> 1342 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import nan_to_null, parse_decimal, parse_long, strict
 from tessera.functions.time import SECONDS_PER_DAY, epoch_year
 from tessera.session import cut_lineage
+from tessera.streaming.sinks import SHUFFLE_PARTITIONS
 
 # Prior weight of the Bayesian weighted mean: the number of "virtual" votes
 # at the global mean added to every movie.
@@ -271,7 +272,9 @@ def liked_together(likes: DataFrame, at_once: int = PAIRED_AT_ONCE) -> DataFrame
     pairs has their movies dealt into blocks, each of which is paired with all of them. A block makes a quarter of
     ``at_once`` pairs, so that tasks which happen to get several blocks still stay near that number.
     """
-    tasks = (likes.agg(F.sum("own")).first()[0] or 0) // at_once + 1
+    # With fewer partitions than the session's setting, Spark would shuffle the likes a second time to reach it.
+    fewest = int(likes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = max(fewest, (likes.agg(F.sum("own")).first()[0] or 0) // at_once + 1)
     blocks = F.floor(4 * F.col("own") * F.col("own") / at_once) + 1
     one = likes.select("userId", F.pmod(F.xxhash64("movieId"), blocks).alias("block"), F.col("movieId").alias("a_id"))
     other = likes.select("userId", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"), F.col("movieId").alias("b_id"))
